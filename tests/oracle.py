@@ -4,7 +4,10 @@ import glob
 import math
 import os
 
+import datetime
+
 import duckdb
+import pandas as pd
 
 
 def duck(data_dir: str, sql: str):
@@ -18,8 +21,15 @@ def duck(data_dir: str, sql: str):
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (datetime.date, pd.Timestamp)):
+        t = pd.Timestamp(v)
+        if pd.isna(t):
+            return None
+        return t.date().isoformat() if t == t.normalize() else t.isoformat()
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NA or v is pd.NaT:
+        return None
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -27,6 +37,13 @@ def _norm(v):
     return v
 
 
+def _key(v):
+    v = _norm(v)
+    if isinstance(v, float) and v.is_integer():
+        v = int(v)
+    return str(v)
+
+
 def _close(a, b, tol):
     if a is None or b is None:
         return a is None and b is None
@@ -36,9 +53,6 @@ def _close(a, b, tol):
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
             and not isinstance(a, bool) and not isinstance(b, bool):
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:10] == str(b)[:10] if len(str(a)) <= 10 or len(str(b)) <= 10 \
-            else a == b
     return a == b
 
 
@@ -53,7 +67,7 @@ def assert_matches(spark_df, data_dir: str, sql: str, key: list[str], tol: float
     def keyed(frame):
         out = {}
         for rec in frame.to_dict("records"):
-            k = tuple(str(_norm(rec[c])) for c in key)
+            k = tuple(_key(rec[c]) for c in key)
             assert k not in out, f"duplicate key {k}"
             out[k] = {c: _norm(rec[c]) for c in cols}
         return out
