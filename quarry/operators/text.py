@@ -81,13 +81,13 @@ def tfidf_log2(counts: DataFrame, n_docs: DataFrame, doc: str = "question_id") -
     return raw.select(doc, "term", (F.col("_raw") / norm).alias("weight"))
 
 
-def smooth_tfidf(docs: DataFrame, doc: str, text: str, min_df: int = 2,
-                 max_df_share: float = 0.95, max_features: int = 5000) -> DataFrame:
-    """Smoothed TF-IDF: ``tf (ln((1 + N) / (1 + df)) + 1)``, L2-normalised per document.
+def smooth_terms(docs: DataFrame, doc: str, text: str, min_df: int = 2, max_df_share: float = 0.95,
+                 max_features: int = 5000) -> DataFrame:
+    """Retained terms with their ``idf = ln((1 + N) / (1 + df)) + 1``.
 
     Terms need ``df >= min_df`` and ``df / N <= max_df_share``; of those the
-    ``max_features`` with the highest total count (ties by term) are kept.
-    That list is bounded by ``max_features`` and broadcast.
+    ``max_features`` with the highest total count (ties by term) are kept,
+    so the table is bounded by ``max_features`` rows.
     """
     n_docs = docs.agg(F.count(F.lit(1)).alias("_N"))
     tf = (docs.select(doc, F.explode(essay_tokens(F.col(text))).alias("term"))
@@ -95,10 +95,22 @@ def smooth_tfidf(docs: DataFrame, doc: str, text: str, min_df: int = 2,
     stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_df"), F.sum("_tf").alias("_tot"))
     keep = (stats.crossJoin(F.broadcast(n_docs))
             .filter((F.col("_df") >= min_df) & (F.col("_df") <= max_df_share * F.col("_N")))
-            .orderBy(F.desc("_tot"), F.asc("term")).limit(max_features)
-            .select("term", "_df", "_N"))
-    raw = tf.join(F.broadcast(keep), "term").withColumn(
-        "_raw", F.col("_tf") * (F.log((1 + F.col("_N")) / (1 + F.col("_df"))) + 1))
+            .orderBy(F.desc("_tot"), F.asc("term")).limit(max_features))
+    return keep.select("term", "_df", "_N",
+                       (F.log((1 + F.col("_N")) / (1 + F.col("_df"))) + 1).alias("idf"))
+
+
+def smooth_tfidf(docs: DataFrame, doc: str, text: str, min_df: int = 2,
+                 max_df_share: float = 0.95, max_features: int = 5000) -> DataFrame:
+    """Smoothed TF-IDF: ``tf (ln((1 + N) / (1 + df)) + 1)``, L2-normalised per document.
+
+    The retained term list of :func:`smooth_terms` is bounded by
+    ``max_features`` and broadcast.
+    """
+    tf = (docs.select(doc, F.explode(essay_tokens(F.col(text))).alias("term"))
+          .groupBy(doc, "term").agg(F.count(F.lit(1)).alias("_tf")))
+    keep = smooth_terms(docs, doc, text, min_df, max_df_share, max_features).select("term", "idf")
+    raw = tf.join(F.broadcast(keep), "term").withColumn("_raw", F.col("_tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(doc)))
     return (raw.select(doc, "term", (F.col("_raw") / norm).alias("weight"))
             .filter(F.col("weight") > 0))
