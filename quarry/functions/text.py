@@ -18,19 +18,27 @@ QUESTION_TOKEN = r"[\p{L}\p{N}_#+.\-]+"
 ESSAY_TOKEN = r"[\p{L}\p{N}_]{2,}"
 
 
+# Entities produced by HTML escaping and the characters they stand for,
+# decoded in this order; ``&amp;`` comes last so that ``&amp;lt;`` reads ``&lt;``.
+HTML_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
+                 ("&nbsp;", " "), ("&amp;", "&"))
+
+
 def strip_html(html: Column, drop: tuple[str, ...] = DROPPED_ELEMENTS) -> Column:
     """Plain text of an HTML fragment.
 
     Removes each ``drop`` element with its content, then every other tag,
-    decodes HTML entities, collapses white space runs and trims.  Entity
-    decoding uses the HTML4 table of the JVM's commons-text library.
+    decodes the entities of :data:`HTML_ENTITIES`, collapses white space runs
+    and trims.  Every step is a deterministic built-in expression, so the
+    cleaning stays inside generated code and a recomputed partition gives the
+    same text.
     """
     text = F.coalesce(html, F.lit(""))
     for name in drop:
         text = F.regexp_replace(text, rf"(?is)<{name}\b[^>]*>.*?</{name}\s*>", "")
     text = F.regexp_replace(text, r"<[A-Za-z/!?][^>]*>", "")
-    text = F.call_function("reflect", F.lit("org.apache.commons.text.StringEscapeUtils"),
-                           F.lit("unescapeHtml4"), text)
+    for entity, char in HTML_ENTITIES:
+        text = F.replace(text, F.lit(entity), F.lit(char))
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 

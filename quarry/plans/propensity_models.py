@@ -8,6 +8,7 @@ the windows and joins behind it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes
@@ -251,27 +252,36 @@ def past_only_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validation_table(table: DataFrame, features: list[str], folds: DataFrame,
                            test_folds: tuple[int, ...] = (10, 11, 12, 13),
-                           rounds: int = 30) -> DataFrame:
+                           rounds: int = 30, parallelism: int = 4) -> DataFrame:
     """Train and test AUC per tested fold, then min, mean, max and population sd."""
     spark = table.sparkSession
-    data = table.join(folds, "proposal_id")
-    results = []
-    for k in test_folds:
+    data = cut_lineage(table.join(folds, "proposal_id"))
+    counts = {(r.fold, r.label): r.n for r in data.groupBy("fold", "label").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+
+    def has_both(rows) -> bool:
+        return all(any(counts.get((f, c), 0) for f in rows) for c in (0, 1))
+
+    all_folds = {f for f, _ in counts}
+
+    def run(k: int):
+        if not (has_both({k}) and has_both(all_folds - {k})):
+            return None
         train = data.filter(F.col("fold") != k)
         test = data.filter(F.col("fold") == k)
-        classes = [set(r.label for r in d.select("label").distinct().collect())
-                   for d in (train, test)]
-        if any(c != {0, 1} for c in classes):
-            continue
-        est = boosted_estimator(rounds)
-        model = est.fit(models.assemble(train, features).withColumn(
+        model = boosted_estimator(rounds).fit(models.assemble(train, features).withColumn(
             "label", F.col("label").cast("double")))
         aucs = []
         for d in (train, test):
             pred = model.transform(models.assemble(d, features))
             pred = pred.withColumn("_p", models.positive_probability(pred))
             aucs.append(roc_auc(pred, "_p", "label").first().auc)
-        results.append(("fold", k, float(aucs[0]), float(aucs[1])))
+        return ("fold", k, float(aucs[0]), float(aucs[1]))
+
+    # Folds are independent jobs; submitting them together lets the scheduler
+    # fill the cluster while each boosting round waits on its own stages.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(test_folds)))) as pool:
+        results = [r for r in pool.map(run, test_folds) if r is not None]
     folds_df = spark.createDataFrame(results, "stat string, fold int, train_auc double, "
                                               "test_auc double")
     summary = folds_df.agg(
@@ -308,16 +318,24 @@ def score_proposal_excitement(spark: SparkSession, data_dir: str) -> DataFrame:
     Also writes the time-ordered cross-validation report of the same model.
     """
     table, feats = feature_table(spark, data_dir, BOOSTED_BLOCKS + ["flags", "dates"])
-    scored = fit_and_score(table, feats, boosted_estimator(),
-                           score_rows=F.col("date_posted") >= F.to_date(F.lit(CUT)))
-    out = rescale_scores(scored).select("proposal_id", F.col("score").alias("is_exciting"))
     folder = scratch_path(spark, "score_proposal_excitement")
-    out.write.mode("overwrite").parquet(f"{folder}/scores")
+    folds = prop.fold_assignment(labeled_proposals(spark, data_dir, []))
+
+    def submission() -> None:
+        scored = fit_and_score(table, feats, boosted_estimator(),
+                               score_rows=F.col("date_posted") >= F.to_date(F.lit(CUT)))
+        out = rescale_scores(scored).select("proposal_id", F.col("score").alias("is_exciting"))
+        out.write.mode("overwrite").parquet(f"{folder}/scores")
+
+    def report() -> None:
+        cross_validation_table(table, feats, folds).write.mode("overwrite").parquet(
+            f"{folder}/cross_validation")
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for job in [pool.submit(submission), pool.submit(report)]:
+            job.result()
     written = spark.read.parquet(f"{folder}/scores")
     written.write.mode("overwrite").option("header", True).csv(f"{folder}/submission")
-    folds = prop.fold_assignment(labeled_proposals(spark, data_dir, []))
-    cross_validation_table(table, feats, folds).write.mode("overwrite").parquet(
-        f"{folder}/cross_validation")
     return written
 
 

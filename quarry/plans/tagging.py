@@ -14,6 +14,7 @@ from quarry.functions.text import STOP_WORDS, strip_html
 from quarry.operators import tagging as tg
 from quarry.operators import text as tx
 from quarry.operators.metrics import mean_f1
+from quarry.session import cut_lineage
 from quarry.sources.tables import Tables
 
 
@@ -29,7 +30,9 @@ class Corpus:
     @property
     def tokens(self) -> DataFrame:
         if self._tokens is None:
-            self._tokens = tx.question_tokens(self.questions)
+            # Cleaning and tokenising is the costly step and every statistic
+            # reads the tokens, so they are materialised once.
+            self._tokens = cut_lineage(tx.question_tokens(self.questions))
         return self._tokens
 
     @property

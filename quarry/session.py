@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,22 +33,28 @@ def build_session(master: str | None = None, app: str = "quarry",
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+    ensure_checkpoint_dir(spark)
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext's reliable checkpoints at ``spark.checkpoint.dir``."""
+    """Point the SparkContext's reliable checkpoints at ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name a shared folder.  Only a local-mode
+    session without the setting gets a fresh folder of its own, since there
+    every task runs on this machine.
+    """
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
+    if sc.getCheckpointDir() is not None:
+        return
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+    sc.setCheckpointDir(root)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -56,10 +63,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint in the shared folder.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used between long chains of joins so that a lost executor re-reads the
-    checkpoint instead of recomputing the whole plan.
+    Used between long chains of joins and before tables that several jobs
+    reuse: a lost executor re-reads the written files instead of recomputing
+    the whole plan, and later reads prune columns and push filters into the
+    scan.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "lineage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
