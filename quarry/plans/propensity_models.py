@@ -205,8 +205,8 @@ def _period_order(period: str) -> str:
     return {"pre2008": "0000", "2014+": "9999"}.get(period, period)
 
 
-def period_scores(table: DataFrame, features: list[str], estimator_factory, past_only: bool
-                  ) -> DataFrame:
+def period_scores(table: DataFrame, features: list[str], estimator_factory, past_only: bool,
+                  parallelism: int = 4) -> DataFrame:
     """Score each period with a model trained on other (or only earlier) labeled periods.
 
     The periods are a small, bounded list (one per quarter); each fit is a
@@ -219,8 +219,7 @@ def period_scores(table: DataFrame, features: list[str], estimator_factory, past
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).collect()}
     periods = sorted((r.period for r in table.select("period").distinct().collect()),
                      key=_period_order)
-    parts = []
-    for period in periods:
+    def score(period: str) -> DataFrame:
         if past_only:
             others = [q for q in stats if _period_order(q) < _period_order(period)]
         else:
@@ -229,12 +228,16 @@ def period_scores(table: DataFrame, features: list[str], estimator_factory, past
         pos = sum(stats[q][1] for q in others)
         target = table.filter(F.col("period") == period)
         if n == 0 or pos == 0:
-            parts.append(target.select("proposal_id", "period", F.lit(-1.0).alias("score")))
-            continue
+            return target.select("proposal_id", "period", F.lit(-1.0).alias("score"))
         train_rows = F.col("label").isNotNull() & F.col("period").isin(others)
         s = fit_and_score(table, features, estimator_factory(), train_rows,
                           F.col("period") == period)
-        parts.append(s.withColumn("period", F.lit(period)).select("proposal_id", "period", "score"))
+        return s.withColumn("period", F.lit(period)).select("proposal_id", "period", "score")
+
+    # The per-period fits are independent jobs; submitting a few at a time
+    # keeps the executors busy between the small stages of each fit.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(score, periods))
     return reduce(DataFrame.unionByName, parts)
 
 
