@@ -379,3 +379,18 @@ def proposal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         if i % 6 == 5:
             table = cut_lineage(table)
     return table.orderBy("date_posted", "proposal_id")
+
+
+def feature_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proposal design table written as header CSV in (date, id) order, and read back.
+
+    The sort is a range-partitioned shuffle, so part files hold consecutive
+    date ranges; reading applies the written schema and the same order.
+    """
+    table = proposal_feature_table(spark, data_dir)
+    path = f"{scratch_path(spark, 'feature_table_export')}/features"
+    (table.write.option("header", True).option("nullValue", "")
+     .option("dateFormat", "yyyy-MM-dd").csv(path))
+    back = (spark.read.schema(table.schema).option("header", True).option("nullValue", "")
+            .option("dateFormat", "yyyy-MM-dd").csv(path))
+    return back.orderBy("date_posted", "proposal_id")

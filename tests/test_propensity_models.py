@@ -71,3 +71,15 @@ def test_cross_validation_report_shape(spark, sf01):
     stats = [r.stat for r in out]
     assert stats[-4:] == ["min", "mean", "max", "sd"]
     assert all(0 <= r.test_auc <= 1 for r in out if r.stat != "sd")
+
+
+def test_feature_table_export_round_trip(spark, odd):
+    table = pm.proposal_feature_table(spark, odd)
+    back = pm.feature_table_export(spark, odd)
+    assert back.columns == table.columns
+    want, got = table.collect(), back.collect()
+    assert [(r.date_posted, r.proposal_id) for r in got] == \
+        sorted((r.date_posted, r.proposal_id) for r in want)
+    by_id = {r.proposal_id: r for r in want}
+    for r in got:
+        assert r.asDict() == pytest.approx(by_id[r.proposal_id].asDict(), nan_ok=True)
