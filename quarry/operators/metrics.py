@@ -56,3 +56,15 @@ def mean_f1(predictions: DataFrame, gold: DataFrame, key: str, pred_col: str = "
     joined = gold.select(key, F.array_distinct(F.col(gold_col)).alias("_g")).join(p, key, "left")
     f1 = f1_column(F.coalesce(F.col("_p"), F.array().cast("array<string>")), F.col("_g"))
     return joined.agg(F.avg(f1).alias("mean_f1"), F.count(F.lit(1)).alias("n"))
+
+
+def regression_errors(rows: DataFrame, actual: str, predicted: str, weight: str,
+                      by: str) -> DataFrame:
+    """Weighted MAE, MAE and MSE overall (``by`` NULL) and per ``by`` value, in one rollup."""
+    w = F.col(weight).cast("double")
+    err = F.col(actual) - F.col(predicted)
+    return rows.rollup(by).agg(
+        (F.sum(w * F.abs(err)) / F.sum(w)).alias("wmae"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err * err).alias("mse"),
+        F.count(F.lit(1)).alias("n_rows"))

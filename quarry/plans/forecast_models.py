@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import calendar as cal
 from quarry.operators import encode, models, revenue, seasonal
+from quarry.operators import metrics
 from quarry.operators.metrics import weighted_mae
 from quarry.plans.forecast import panel, requests, submission_id, trainable
 from quarry.session import scratch_path
@@ -308,3 +309,18 @@ def model_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     filled, report = model_impute_table(Tables(spark, data_dir).store_conditions)
     report.write.mode("overwrite").parquet(f"{scratch_path(spark, 'model_impute')}/report")
     return filled
+
+
+def regression_errors(spark: SparkSession, data_dir: str, weeks: int = 13) -> DataFrame:
+    """Errors of the per-series forecast with department fallback on the final ``weeks`` weeks.
+
+    Models are fitted on the earlier panel rows only; the report holds the
+    holiday-weighted MAE, plain MAE and MSE overall (``dept_id`` NULL) and per
+    department.
+    """
+    rows, _, conditions, holidays = _inputs(spark, data_dir)
+    train, test = holdout_split(rows, weeks)
+    pred = forecast_with_fallback(train, test.select(*KEY, "is_holiday"), conditions, holidays)
+    j = (test.select(*KEY, "weekly_amount", "is_holiday").join(pred, KEY)
+         .withColumn("_w", F.when(F.col("is_holiday"), 5.0).otherwise(1.0)))
+    return metrics.regression_errors(j, "weekly_amount", "weekly_sales", "_w", "dept_id")

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.metrics import regression_errors
 from quarry.plans import forecast_models as fm
 from quarry.plans.forecast import panel
 from quarry.sources.tables import Tables
@@ -69,3 +70,30 @@ def test_model_impute_keeps_values_and_fills(spark, sf01):
     for m in ("markdown1", "markdown5"):
         assert j.filter(F.col(f"a.{m}").isNotNull() & (F.col(f"a.{m}") != F.col(f"b.{m}"))).count() == 0
     assert report.count() == 5
+
+
+def test_regression_errors_match_brute_force(spark):
+    rows = [(1, 10.0, 12.0, 1.0), (1, 5.0, 1.0, 5.0), (2, -3.0, 0.0, 1.0), (2, 0.0, 0.0, 1.0),
+            (3, 7.5, 7.0, 5.0)]
+    df = spark.createDataFrame(rows, "dept_id int, y double, p double, w double")
+    got = {r.dept_id: (r.wmae, r.mae, r.mse, r.n_rows)
+           for r in regression_errors(df, "y", "p", "w", "dept_id").collect()}
+
+    def stats(part):
+        e = [y - p for _, y, p, _ in part]
+        w = [x[3] for x in part]
+        return (sum(wi * abs(ei) for wi, ei in zip(w, e)) / sum(w),
+                sum(abs(x) for x in e) / len(e), sum(x * x for x in e) / len(e), len(e))
+
+    want = {d: stats([r for r in rows if r[0] == d]) for d in (1, 2, 3)}
+    want[None] = stats(rows)
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v)
+
+
+def test_regression_errors_report(spark, odd):
+    out = fm.regression_errors(spark, odd).collect()
+    overall = [r for r in out if r.dept_id is None]
+    assert len(overall) == 1 and overall[0].n_rows == sum(r.n_rows for r in out if r.dept_id)
+    assert all(r.wmae >= 0 and r.mse >= 0 for r in out)
