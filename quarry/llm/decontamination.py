@@ -165,13 +165,9 @@ def merged(spans: list[tuple]) -> list[list[int]]:
     return out
 
 
-def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = SLACK,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """For every row of ``docs``: its words, the words inside test windows, and the items (``item_id``, ``text``).
-
-    A null text has no words; an item without words finds nothing; an item
-    without an id marks words but isn't listed.  Repeated rows are all kept.
-    """
+def matched_documents(docs: DataFrame, items: DataFrame, window: int, slack: int, id_col: str,
+                      text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The stored index of ``docs``, and ``(segment, ordinal, items, n_hit)`` of its documents with matches."""
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // SEARCH_BYTES) or 1
@@ -186,9 +182,19 @@ def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack:
     found = matches(index, only or load(0), slack)
     for k in range(1, parts):
         found = found.union(matches(index, load(k), slack))
-    found = found.groupBy("segment", "ordinal").agg(
+    return index, found.groupBy("segment", "ordinal").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         covered(F.array_sort(F.flatten(F.collect_list("spans")))).alias("n_hit"))
+
+
+def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = SLACK,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """For every row of ``docs``: its words, the words inside test windows, and the items (``item_id``, ``text``).
+
+    A null text has no words; an item without words finds nothing; an item
+    without an id marks words but isn't listed.  Repeated rows are all kept.
+    """
+    index, found = matched_documents(docs, items, window, slack, id_col, text_col)
     hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     names = F.coalesce("items", F.array().cast("array<string>"))
     return (documents_of(index, docs.schema[id_col].dataType.simpleString())
@@ -196,6 +202,21 @@ def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack:
             .select(F.col("id").alias(id_col), "n_words", F.least(hit, "n_words").alias("n_hit"), names.alias("items")))
 
 
+def without_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
+    """``docs`` without the rows that hold a window of ``items``.
+
+    Rows are told apart by ``doc_id`` and a hash of the text.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    keyed = docs.withColumn("_row", key)
+    index, found = matched_documents(keyed, items, window, slack, "_row", "text")
+    kind = keyed.schema["_row"].dataType.simpleString()
+    gone = documents_of(index, kind).join(found, ["segment", "ordinal"]).select(
+        F.col("id.doc_id").alias("gone_id"), F.col("id.text_key").alias("gone_key")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("_row.text_key") == F.col("gone_key"))
+    return keyed.join(gone, same, "left_anti").drop("_row")
+
+
 def covered(spans):
     """Words in the union of sorted spans."""
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
