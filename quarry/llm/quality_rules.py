@@ -59,8 +59,8 @@ def measure(texts: pa.Array) -> Iterator[np.ndarray]:
         breaks = np.flatnonzero(data == 10)
         starts = np.union1d(offsets[:-1], breaks + 1)
         starts = starts[starts < len(data)]
-        ends = np.minimum(np.r_[starts[1:], len(data)], len(data))
-        ends = np.where(data[ends - 1] == 10, ends - 1, ends) if len(ends) else ends
+        ends = np.r_[starts[1:], len(data)][:len(starts)]
+        ends = ends - (data[ends - 1] == 10) if len(ends) else ends
         words = np.searchsorted(t.starts, ends) > np.searchsorted(t.starts, starts)
         starts, ends = starts[words], ends[words]
         owners = np.searchsorted(offsets, starts, "right") - 1

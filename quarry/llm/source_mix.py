@@ -109,9 +109,11 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_
 
 def repeated(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """Every document of ``docs`` as often as the mix takes it, with ``copy`` counting from 1."""
-    sized = docs.withColumns({"size": word_count(F.col("text")), "mark": F.xxhash64("doc_id", "text")})
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                        F.xxhash64("doc_id", "text").alias("mark"), F.struct("*").alias("row"))
     taken = mixed(sized, weights, most).filter("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    return taken.select(*(F.col("row").getField(c).alias(c) for c in docs.columns if c != "copy"), copies)
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
