@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,17 +21,37 @@ QUESTION_TOKEN = r"[\p{L}\p{N}_#+.\-]+"
 ESSAY_TOKEN = r"[\p{L}\p{N}_]{2,}"
 
 
-# Entities produced by HTML escaping and the characters they stand for,
-# decoded in this order; ``&amp;`` comes last so that ``&amp;lt;`` reads ``&lt;``.
-HTML_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-                 ("&nbsp;", " "), ("&amp;", "&"))
+# A named, decimal or hexadecimal entity.
+HTML_ENTITY = r"&(?:[A-Za-z][A-Za-z0-9]*|#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6});"
+
+
+def decode_entities(text: Column) -> Column:
+    """``text`` with each entity decoded once, so ``&amp;lt;`` reads ``&lt;``.
+
+    Unknown names and numbers beyond Unicode stay as they are; a no-break space
+    becomes a space.
+    """
+    names = F.from_json(F.lit(json.dumps({k: v for k, v in html5.items() if k[-1] == ";"})), "map<string,string>")
+
+    def character(entity: Column) -> Column:
+        code = F.when(entity.rlike("^&#[xX]"), F.conv(F.regexp_extract(entity, "[0-9A-Fa-f]+", 0), 16, 10)).when(
+            entity.startswith("&#"), F.regexp_extract(entity, "[0-9]+", 0)).cast("long")
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        numbered = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code)), 8, "0")), "UTF-32")
+        named = F.try_element_at(names, F.substring(entity, F.lit(2), F.length(entity) - 1))
+        return F.translate(F.coalesce(numbered, named, entity), "\u00a0", " ")
+
+    entities = F.regexp_extract_all(text, F.lit(HTML_ENTITY), 0)
+    pieces = F.zip_with(F.split(text, HTML_ENTITY, -1), F.transform(entities, character),
+                        lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return F.when(text.rlike(HTML_ENTITY), F.array_join(pieces, "")).otherwise(text)
 
 
 def strip_html(html: Column, drop: tuple[str, ...] = DROPPED_ELEMENTS) -> Column:
     """Plain text of an HTML fragment.
 
     Removes each ``drop`` element with its content, then every other tag,
-    decodes the entities of :data:`HTML_ENTITIES`, collapses white space runs
+    decodes all entities, collapses white space runs
     and trims.  Every step is a deterministic built-in expression, so the
     cleaning stays inside generated code and a recomputed partition gives the
     same text.
@@ -37,9 +60,7 @@ def strip_html(html: Column, drop: tuple[str, ...] = DROPPED_ELEMENTS) -> Column
     for name in drop:
         text = F.regexp_replace(text, rf"(?is)<{name}\b[^>]*>.*?</{name}\s*>", "")
     text = F.regexp_replace(text, r"<[A-Za-z/!?][^>]*>", "")
-    for entity, char in HTML_ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    return F.trim(F.regexp_replace(decode_entities(text), r"\s+", " "))
 
 
 def word_tokens(text: Column, stop_words: tuple[str, ...] = STOP_WORDS) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import dense_index
+from quarry.operators.ranking import dense_index, exact_median
 
 
 def _null_safe_join(rows: DataFrame, column: str, table: DataFrame,
@@ -111,8 +111,9 @@ def median_bins(rows: DataFrame, columns: list[str], suffix: str = "_bin",
     by default the exact median and sample sd of the whole table are used.
     """
     if stats is None:
-        stats = rows.agg(*[F.median(c).alias(f"_med_{c}") for c in columns],
-                         *[F.stddev_samp(c).alias(f"_sd_{c}") for c in columns])
+        stats = rows.agg(*[F.stddev_samp(c).alias(f"_sd_{c}") for c in columns])
+        for c in columns:
+            stats = stats.crossJoin(exact_median(rows, c, f"_med_{c}"))
     joined = rows.crossJoin(F.broadcast(stats))
     for c in columns:
         z = F.try_divide(2 * (F.col(c) - F.col(f"_med_{c}")), F.col(f"_sd_{c}")) + 10

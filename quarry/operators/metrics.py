@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import sum_before
+
 
 def weighted_mae(rows: DataFrame, actual: str, predicted: str, weight: str | None = None,
                  by: list[str] | None = None, out: str = "wmae") -> DataFrame:
@@ -20,7 +22,8 @@ def roc_auc(scored: DataFrame, score: str | Column, label: str,
     """Area under the ROC curve per group, ties counting one half.
 
     Rows are first reduced to one row per (group, score) with positive and
-    negative counts, so the ordered window runs over distinct scores only.
+    negative counts.  Without groups the running count of negatives is
+    distributed; otherwise an ordered window runs over each group's scores.
     Groups without both classes are left out.  Also returns ``n`` rows.
     """
     by = by or []
@@ -29,8 +32,11 @@ def roc_auc(scored: DataFrame, score: str | Column, label: str,
               .groupBy(*by, s.alias("_s"))
               .agg(F.sum(F.col(label).cast("long")).alias("_pos"),
                    F.sum((1 - F.col(label)).cast("long")).alias("_neg")))
-    w = Window.partitionBy(*by).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    if by:
+        w = Window.partitionBy(*by).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    else:
+        counts = sum_before(counts, [F.col("_s")], "_neg", "_below")
     agg = counts.groupBy(*by).agg(
         F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))).alias("_u"),
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_q"))

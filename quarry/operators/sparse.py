@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import dense_index
+
 ENTRY = "struct<index:int,value:double>"
 
 
@@ -108,8 +110,8 @@ def fit_pair_index(rows: DataFrame, entries: str, width: int, min_count: int = 1
     seen = (rows.select(F.explode(pair_products(F.col(entries), width)).alias("p"))
             .groupBy(F.col("p.slot").alias("slot")).agg(F.count(F.lit(1)).alias("_n"))
             .filter(F.col("_n") >= min_count))
-    rank = F.row_number().over(Window.orderBy(F.desc("_n"), F.asc("slot")))
-    return seen.select("slot", (F.lit(width) + rank - 1).cast("int").alias("index"))
+    ranked = dense_index(seen, [F.desc("_n"), F.asc("slot")])
+    return ranked.select("slot", (F.lit(width) + F.col("index")).cast("int").alias("index"))
 
 
 def add_interactions(rows: DataFrame, key: str, entries: str, width: int,

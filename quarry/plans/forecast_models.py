@@ -21,7 +21,7 @@ from quarry.operators import encode, models, revenue, seasonal
 from quarry.operators import metrics
 from quarry.operators.metrics import weighted_mae
 from quarry.plans.forecast import panel, requests, submission_id, trainable
-from quarry.session import scratch_path
+from quarry.session import cut_lineage, scratch_path
 from quarry.sources.tables import Tables
 
 KEY = revenue.PANEL_KEY
@@ -104,31 +104,63 @@ def boosted_fit_predict(train_panel: DataFrame, score: DataFrame, conditions: Da
     return pred.select(*KEY, _finite("prediction").alias("weekly_sales"))
 
 
-GROUP_FEATURES = ["series_profile", "dept_profile", "holiday_1", "holiday_2", "holiday_3",
-                  "holiday_4"]
+# Typical sizes of the store conditions, so that one ridge suits all features of a group's fit.
+CONDITION_SCALE = {"temperature": 100.0, "fuel_price": 5.0, "cpi": 200.0, "unemployment": 10.0,
+                   **{m: 20000.0 for m in revenue.MARKDOWNS}}
+SHARED_FEATURES = ["dept_profile_scaled", "month_share", "week_month_share", *HOLIDAYS,
+                   *(f"{c}_scaled" for c in revenue.CONDITIONS)]
+SERIES_FEATURES = ["series_profile_scaled", *SHARED_FEATURES]
 
 
-def per_group_fit_predict(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,
-                          holidays: DataFrame, group: list[str] = revenue.SERIES,
-                          min_rows: int = 5) -> DataFrame:
-    """One weighted least-squares model per group with at least ``min_rows`` positive rows.
+def group_design(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,
+                 holidays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training and request rows with the features of the per-group fits, written once for all levels.
+
+    Unknown consumer prices and unemployment take the store's median, since
+    requests reach beyond the weeks for which they were reported.
+    """
+    known = revenue.distinct_conditions(conditions)
+    medians = known.groupBy("store_id").agg(F.median("cpi").alias("_cpi"), F.median("unemployment").alias("_jobs"))
+    known = (known.join(medians, "store_id", "left")
+             .withColumns({"cpi": F.coalesce("cpi", "_cpi"), "unemployment": F.coalesce("unemployment", "_jobs")})
+             .drop("_cpi", "_jobs"))
+
+    def scaled(rows: DataFrame) -> DataFrame:
+        return cut_lineage(rows.withColumns({
+            **{f"{c}_scaled": F.col(c) / size for c, size in CONDITION_SCALE.items()},
+            "series_profile_scaled": F.col("series_profile") / 10000, "dept_profile_scaled": F.col("dept_profile") / 10000,
+            "month_share": F.col("month0") / 12, "week_month_share": F.col("week_month") / 5}))
+
+    tr, sc = _prepare(train_panel, score, known, holidays)
+    return scaled(tr), scaled(sc)
+
+
+def grouped_forecast(tr: DataFrame, sc: DataFrame, group: list[str], features: list[str],
+                     min_rows: int = 5) -> DataFrame:
+    """One weighted least-squares model per group with at least ``min_rows`` rows in ``tr``.
 
-    Returns the score rows with ``weekly_sales`` (0 without a model), ``trained``
+    Returns the rows of ``sc`` with ``weekly_sales`` (0 without a model), ``trained``
     and the group's training ``train_wmae``.
     """
-    tr, sc = _prepare(train_panel, score, conditions, holidays)
-    groups = trainable(training_rows(train_panel), min_rows, group).select(*group)
+    groups = trainable(tr, min_rows, group).select(*group)
     tr = tr.join(groups, group, "left_semi")
-    coefs = models.grouped_wls(tr, group, GROUP_FEATURES, "weekly_amount", "weight", ridge=1e-3)
-    fitted = models.apply_wls(tr, coefs, group, GROUP_FEATURES, "_fit", how="inner")
+    coefs = models.grouped_wls(tr, group, features, "weekly_amount", "weight", ridge=1e-2)
+    fitted = models.apply_wls(tr, coefs, group, features, "_fit", how="inner")
     err = weighted_mae(fitted, "weekly_amount", "_fit", "weight", group, "train_wmae") \
         .drop("n_rows")
-    scored = models.apply_wls(sc, coefs, group, GROUP_FEATURES, "_p").join(err, group, "left")
+    scored = models.apply_wls(sc, coefs, group, features, "_p").join(err, group, "left")
     return scored.select(*KEY, F.col("_p").isNotNull().alias("trained"),
                          F.coalesce(_finite("_p"), F.lit(0.0)).alias("weekly_sales"),
                          "train_wmae")
 
 
+def per_group_fit_predict(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,
+                          holidays: DataFrame, min_rows: int = 5) -> DataFrame:
+    """``grouped_forecast`` with one model per store department."""
+    tr, sc = group_design(train_panel, score, conditions, holidays)
+    return grouped_forecast(tr, sc, revenue.SERIES, SERIES_FEATURES, min_rows)
+
+
 def factorization_fit_predict(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,
                               holidays: DataFrame) -> DataFrame:
     """Rank-one store x department factors plus global linear features.
@@ -176,12 +208,15 @@ def factorization_fit_predict(train_panel: DataFrame, score: DataFrame, conditio
 
 def forecast_with_fallback(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,
                            holidays: DataFrame, min_rows: int = 5) -> DataFrame:
-    """Per-series models; the department model where a series has none or |forecast| <= 0.1."""
-    series = per_group_fit_predict(train_panel, score, conditions, holidays,
-                                   revenue.SERIES, min_rows)
-    dept = per_group_fit_predict(train_panel, score, conditions, holidays, ["dept_id"],
-                                 min_rows).select(*KEY, F.col("weekly_sales").alias("_dept"),
-                                                  F.col("trained").alias("_dept_trained"))
+    """Per-series models; the department model where a series has none or |forecast| <= 0.1.
+
+    The department model uses no feature of the series itself, so it holds for
+    series without history.
+    """
+    tr, sc = group_design(train_panel, score, conditions, holidays)
+    series = grouped_forecast(tr, sc, revenue.SERIES, SERIES_FEATURES, min_rows)
+    dept = grouped_forecast(tr, sc, ["dept_id"], SHARED_FEATURES, min_rows).select(
+        *KEY, F.col("weekly_sales").alias("_dept"), F.col("trained").alias("_dept_trained"))
     joined = series.join(dept, KEY)
     primary_ok = F.col("trained") & (F.abs(F.col("weekly_sales")) > 0.1)
     value = (F.when(primary_ok, F.col("weekly_sales"))
@@ -268,9 +303,9 @@ def model_impute_table(conditions: DataFrame, seed: int = 7) -> tuple[DataFrame,
     """Fill markdown NULLs by regression on the other conditions, else store-holiday medians.
 
     For each markdown column a boosted regression on the other eight
-    conditions and the holiday flag is trained on rows where all of them are
-    known (a fifth held out for the error report) and fills the NULLs of rows
-    whose predictors are complete.  Returns the filled table and a report of
+    conditions and the holiday flag is trained on all rows where all of them are
+    known and fills the NULLs of rows whose predictors are complete.  The error
+    report comes from an earlier fit with a fifth of those rows held out.  Returns the filled table and a report of
     the holdout mean absolute error per column.
     """
     rows = revenue.distinct_conditions(conditions).select(
@@ -287,11 +322,11 @@ def model_impute_table(conditions: DataFrame, seed: int = 7) -> tuple[DataFrame,
         known = models.assemble(base.filter(complete & F.col(m).isNotNull()), preds)
         fit_part, test_part = known.randomSplit([0.8, 0.2], seed)
         gbt = GBTRegressor(featuresCol="features", labelCol=m, maxIter=20, maxDepth=4, seed=seed)
-        model = gbt.fit(fit_part)
-        err = model.transform(test_part).agg(
+        err = gbt.fit(fit_part).transform(test_part).agg(
             F.avg(F.abs(F.col("prediction") - F.col(m))).alias("mae"),
             F.count(F.lit(1)).alias("n_test"))
         reports.append(err.select(F.lit(m).alias("column"), "mae", "n_test"))
+        model = gbt.fit(known)
         fill = model.transform(models.assemble(base.filter(complete & F.col(m).isNull()), preds)) \
             .select("store_id", "week_date", F.col("prediction").alias(f"_fill_{m}"))
         out = out.join(fill, ["store_id", "week_date"], "left")

@@ -255,7 +255,7 @@ def past_only_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validation_table(table: DataFrame, features: list[str], folds: DataFrame,
                            test_folds: tuple[int, ...] = (10, 11, 12, 13),
-                           rounds: int = 30, parallelism: int = 4) -> DataFrame:
+                           rounds: int = 50, parallelism: int = 4) -> DataFrame:
     """Train and test AUC per tested fold, then min, mean, max and population sd."""
     spark = table.sparkSession
     data = cut_lineage(table.join(folds, "proposal_id"))

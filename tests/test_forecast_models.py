@@ -41,6 +41,26 @@ def test_fallback_forecast_beats_group_median(holdout):
     assert _wmae(pred, test) < _wmae(base, test)
 
 
+def test_series_without_history_take_the_department_model(holdout):
+    train, test, _, c, h = holdout
+    unseen = F.pmod(F.xxhash64("store_id", "dept_id"), F.lit(5)) == 0
+    train, test = train.filter(~unseen), test.filter(unseen)
+    score = test.select(*fm.KEY, "is_holiday")
+    pred = fm.forecast_with_fallback(train, score, c, h)
+    med = train.groupBy("dept_id").agg(F.median("weekly_amount").alias("weekly_sales"))
+    assert _wmae(pred, test) < 1.1 * _wmae(score.join(med, "dept_id"), test)
+    assert pred.agg(F.median("weekly_sales")).first()[0] > 0
+
+
+def test_store_conditions_change_forecasts(holdout):
+    train, test, score, c, h = holdout
+    warmer = c.withColumn("temperature", F.when(F.col("week_date") >= "2012-08-01", F.col("temperature") + 30)
+                          .otherwise(F.col("temperature")))
+    a, b = (fm.forecast_with_fallback(train, score, x, h) for x in (c, warmer))
+    moved = a.join(b.withColumnRenamed("weekly_sales", "other"), fm.KEY).filter("abs(weekly_sales - other) > 0.01")
+    assert moved.count() > score.count() / 2
+
+
 def test_per_group_models_report_training_error(spark, sf01):
     out = fm.per_group_models(spark, sf01)
     rows = out.collect()
