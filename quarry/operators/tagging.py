@@ -140,10 +140,10 @@ def tag_by_duplicate_title(questions: DataFrame) -> DataFrame:
 
 
 def duplicate_title_tags(questions: DataFrame, k: int = 5) -> DataFrame:
-    """Untagged questions with same-title tagged questions: up to k tags by frequency, then tag."""
+    """Untagged questions with same-title tagged questions: their k most frequent tags, sorted."""
     _, tag_freq = title_tag_sets(questions)
     best = top_k(tag_freq, ["title"], [F.desc("_freq"), F.asc("tag")], k)
-    tags = best.groupBy("title").agg(ordered_list("rank", "tag").alias("tags"))
+    tags = best.groupBy("title").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
     untagged = scoring(questions).select("question_id", "title")
     return untagged.join(tags, "title").select("question_id", "tags")
 

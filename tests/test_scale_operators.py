@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.text import decode_entities
+from quarry.operators.candidates import propagate
 from quarry.operators.metrics import roc_auc
 from quarry.operators.ranking import exact_median, global_row_number, sum_before
 
@@ -42,3 +43,10 @@ def test_entities_are_decoded_once(spark):
              "&bogus; &#0; & &lt": "&bogus; &#0; & &lt", "": "", "&lt;&gt;": "<>"}
     rows = spark.createDataFrame([(k,) for k in cases], "t string")
     assert {r["t"]: r["d"] for r in rows.select("t", decode_entities(F.col("t")).alias("d")).collect()} == cases
+
+
+def test_features_are_pushed_along_edges_within_a_question(spark):
+    cands = spark.createDataFrame([(1, "a", 2.0), (1, "b", 3.0), (2, "a", 5.0)], "question_id int, term string, x double")
+    edges = spark.createDataFrame([("a", "b", 0.5), ("b", "a", 0.1), ("a", "c", 1.0)], "src string, dst string, score double")
+    found = {(r["question_id"], r["term"]): r["x_push"] for r in propagate(cands, edges, ["x"]).collect()}
+    assert found == pytest.approx({(1, "a"): 0.3, (1, "b"): 1.0, (2, "a"): 0.0})
