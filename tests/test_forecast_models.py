@@ -48,7 +48,7 @@ def test_series_without_history_take_the_department_model(holdout):
     score = test.select(*fm.KEY, "is_holiday")
     pred = fm.forecast_with_fallback(train, score, c, h)
     med = train.groupBy("dept_id").agg(F.median("weekly_amount").alias("weekly_sales"))
-    assert _wmae(pred, test) < 1.1 * _wmae(score.join(med, "dept_id"), test)
+    assert _wmae(pred, test) < _wmae(score.join(med, "dept_id"), test)
     assert pred.agg(F.median("weekly_sales")).first()[0] > 0
 
 
