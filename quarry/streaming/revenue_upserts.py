@@ -1,31 +1,20 @@
 """Current weekly revenue table maintained from a stream of reports.
 
-The stream keeps, in Spark's state store, the greatest (reported_at,
-amount) report per (store, dept, week) -- there is no watermark, so late
-restatements are never dropped.  Each micro-batch emits the keys it changed
-(update mode) and ``foreachBatch`` upserts them into the target table, which
-is partitioned by week.  The checkpoint records offsets and state, so a
-restart resumes after the last committed batch; replaying a batch writes the
-same rows again, which the upsert absorbs.
+``foreachBatch`` upserts each micro-batch into the target table, which is
+partitioned by week and keeps the latest report per (store, dept, week).  The
+stream itself holds no state, so late restatements are never dropped and the
+checkpoint doesn't grow with the keys.  A restart resumes after the last
+committed batch; replaying a batch writes the same rows again, which the
+upsert absorbs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarry.operators.revenue import PANEL_KEY
 from quarry.sources.ingest import REVENUE_SCHEMA, upsert_latest
 
 
-def latest_per_key(reports: DataFrame) -> DataFrame:
-    """Streaming aggregate: the latest report per key (ties keep the larger amount)."""
-    best = F.max(F.struct("reported_at", "weekly_amount", "is_holiday")).alias("_b")
-    return reports.groupBy(*PANEL_KEY).agg(best).select(
-        *PANEL_KEY, F.col("_b.weekly_amount").alias("weekly_amount"),
-        F.col("_b.is_holiday").alias("is_holiday"), F.col("_b.reported_at").alias("reported_at"))
-
-
 def read_report_stream(spark: SparkSession, folder: str, file_glob: str = "*",
                        max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(REVENUE_SCHEMA).option("pathGlobFilter", file_glob)
@@ -39,7 +28,7 @@ def run_revenue_upserts(stream: DataFrame, target: str, checkpoint: str) -> None
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch, target)
 
-    query = (latest_per_key(stream).writeStream.outputMode("update")
+    query = (stream.writeStream
              .foreachBatch(upsert).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
