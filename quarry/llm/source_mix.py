@@ -4,9 +4,9 @@ Every source is to supply a given number of words.  Among all document rates
 that do so, the ones closest to taking each document once, in relative entropy
 over words, are exponentials of the constraints' multipliers.  Newton steps on
 the convex dual find the multipliers; they need one sum per source, so the
-documents are read once.  Rates become whole copies: within a source documents
-are brought into order by size and the fractional copies are handed out evenly
-along that order, from the offset that comes nearest the target.
+documents are read once.  Rates become whole copies: fractional copies are handed
+out evenly along the documents' order by size, the longest documents first, and
+shorter ones make up for what whole copies of long ones miss.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from quarry.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 NEWTON_STEPS = 60
-OFFSETS = 32
+# Changes to an octave's share of extra copies that are tried, in both directions.
+SHIFTS = (0.0, *(sign / (1 << k) for k in range(11) for sign in (1, -1)))
 # In a cell of more equally long documents, copies go by hash and not by rank.
 RANKED_ROWS = 1000
 
@@ -64,29 +65,50 @@ def balanced_rates(targets: DataFrame, most: int = MOST_COPIES) -> DataFrame:
     return targets.withColumn("rate", F.least(F.round(F.exp(step), 9), F.lit(float(most))))
 
 
-def copies_per_size(sizes: DataFrame, rates: DataFrame) -> DataFrame:
-    """``(source, size, n, whole, extra)`` with the target columns: ``extra`` of ``n`` documents get a copy more."""
+def copies_per_size(sizes: DataFrame, rates: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """``(source, size, n, whole, extra)`` with the target columns: ``extra`` of ``n`` documents get a copy more.
+
+    The sizes of a source fall into octaves, each up to twice as long as the one
+    before.  From the longest octave down, each shifts its share of extra copies
+    as little as brings the words taken so far nearest to those wanted so far, so
+    that short documents make up for what whole copies of long ones miss.
+    """
     cells = sizes.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
     rates = rates.withColumnRenamed("source", "rated")
     cells = cells.join(rates, F.col("source").eqNullSafe(F.col("rated"))).select(
         "source", "size", "n", "source_size", "target", F.floor("rate").alias("whole"),
-        (F.col("rate") - F.floor("rate")).alias("part"))
-    upto = F.sum("n").over(Window.partitionBy("source").orderBy("size"))
-
-    def extra(offset: Column) -> Column:
-        return (F.floor(F.col("upto") * F.col("part") + offset)
-                - F.floor((F.col("upto") - F.col("n")) * F.col("part") + offset))
-
+        (F.col("rate") - F.floor("rate")).alias("part"), F.length(F.bin("size")).alias("octave"))
+    upto = F.sum("n").over(Window.partitionBy("source", "octave").orderBy("size"))
     cells = cut_lineage(cells.withColumn("upto", upto))
-    offsets = [(k + 0.5) / OFFSETS for k in range(OFFSETS)]
-    taken = [F.sum(F.col("size") * (F.col("n") * F.col("whole") + extra(F.lit(u)))) for u in offsets]
-    best = cells.groupBy("source").agg(F.array_min(F.array(*(
-        F.struct(F.abs(t - F.first("target")).alias("off"), F.lit(u).alias("offset"))
-        for t, u in zip(taken, offsets))))["offset"].alias("offset"))
-    best = best.withColumnRenamed("source", "chosen")
-    return cells.join(best, F.col("source").eqNullSafe(F.col("chosen"))).select(
+
+    def extra(shift: Column) -> Column:
+        share = F.least(F.greatest(F.col("part") + shift, F.lit(0.0)), F.lit(1.0))
+        more = F.floor(F.col("upto") * share + 0.5) - F.floor((F.col("upto") - F.col("n")) * share + 0.5)
+        return F.when(F.col("whole") < most, more).otherwise(0)
+
+    words = F.col("size") * F.col("n")
+    taken = [F.struct(F.sum(words * F.col("whole") + F.col("size") * extra(F.lit(s))).alias("taken"), F.lit(s).alias("shift"))
+             for s in SHIFTS]
+    octaves = cells.groupBy("source", "octave").agg(
+        F.sum(words * (F.col("whole") + F.col("part"))).alias("wanted"), F.array(*taken).alias("choices"))
+
+    def choose(done: Column, octave: Column) -> Column:
+        owed = done["owed"] + octave["wanted"]
+        best = F.array_min(F.transform(octave["choices"], lambda c: F.struct(
+            F.abs(owed - c["taken"]).alias("off"), F.abs(c["shift"]).alias("by"), c["shift"].alias("shift"),
+            (owed - c["taken"]).alias("owed"))))
+        return F.struct(best["owed"].alias("owed"), F.concat(done["chosen"], F.array(F.struct(
+            octave["octave"].alias("octave"), best["shift"].alias("shift")))).alias("chosen"))
+
+    start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<struct<octave: int, shift: double>>").alias("chosen"))
+    chosen = (octaves.groupBy(F.col("source").alias("chosen_for"))
+              .agg(F.sort_array(F.collect_list(F.struct("octave", "wanted", "choices")), asc=False).alias("octaves"))
+              .select("chosen_for", F.inline(F.aggregate("octaves", start, choose)["chosen"]))
+              .withColumnRenamed("octave", "chosen_octave"))
+    same = F.col("source").eqNullSafe(F.col("chosen_for")) & (F.col("octave") == F.col("chosen_octave"))
+    return cells.join(chosen, same).select(
         F.col("source").alias("_source"), F.col("size").alias("_size"), "n", "whole",
-        extra(F.col("offset")).alias("extra"), "source_size", "target")
+        extra(F.col("shift")).alias("extra"), "source_size", "target")
 
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -97,7 +119,7 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_
     told apart; as a group they get the same copies in every run.
     """
     sizes = cut_lineage(docs.select("source", "size"))
-    cells = copies_per_size(sizes, balanced_rates(source_targets(sizes, weights, most), most))
+    cells = copies_per_size(sizes, balanced_rates(source_targets(sizes, weights, most), most), most)
     rows = docs.join(cells, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
     large = F.col("n") > RANKED_ROWS
     rank = F.row_number().over(Window.partitionBy("source", "size", F.when(large, F.col("mark"))).orderBy("mark", "doc_id"))
