@@ -99,6 +99,40 @@ def target_rate_since(rows: DataFrame, category: str | Column, date: str,
     return recent.unionByName(early)
 
 
+def target_rates_by_category(rows: DataFrame, id_col: str, categories: list[str], date: str, labels: list[str],
+                             starts: list[str | None]) -> DataFrame:
+    """:func:`target_rate_since` for every category, start date and label in one pass; one row per ``id_col``.
+
+    ``rates`` is ordered by category, start and label, the last varying fastest;
+    ``counts`` by category and start.  A start of None counts all history.
+    Categories are stacked before the daily reduction, so their number adds rows
+    but no shuffles.
+    """
+    values = F.array(*(F.struct(F.lit(k).alias("_hc"), F.col(c).cast("string").alias(KEY))
+                       for k, c in enumerate(categories)))
+    stacked = rows.select(id_col, F.col(date).alias(DAY), *labels, F.inline(values))
+    daily = stacked.groupBy("_hc", KEY, DAY).agg(
+        F.count(F.lit(1)).alias("n"), *(F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"s{k}") for k, c in enumerate(labels)))
+    past = Window.partitionBy("_hc", KEY).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+
+    def earlier(column: str, start: str | None) -> Column:
+        counted = F.col(column) if start is None else F.when(F.col(DAY) >= F.to_date(F.lit(start)), F.col(column))
+        return F.coalesce(F.sum(counted).over(past), F.lit(0))
+
+    names = ["n", *(f"s{k}" for k in range(len(labels)))]
+    sums = daily.select("_hc", KEY, DAY, "n", *(earlier(c, start).alias(f"{c}_{j}")
+                                                for j, start in enumerate(starts) for c in names))
+    rates = [F.col(f"{c}_{j}") / (F.col(f"n_{j}") + 1) for j in range(len(starts)) for c in names[1:]]
+    counts = [F.when(F.col(f"n_{j}") == 0, 0).otherwise(1 + F.col(f"n_{j}") + F.col("n")).cast("long")
+              for j in range(len(starts))]
+    known = sums.select(F.col("_hc").alias("_jc"), F.col(KEY).alias("_jk"), F.col(DAY).alias("_jd"),
+                        F.array(*rates).alias("rates"), F.array(*counts).alias("counts"))
+    same = (F.col("_hc") == F.col("_jc")) & F.col(KEY).eqNullSafe(F.col("_jk")) & (F.col(DAY) == F.col("_jd"))
+    found = (stacked.select(id_col, "_hc", KEY, DAY).join(known, same).groupBy(id_col)
+             .agg(F.sort_array(F.collect_list(F.struct("_hc", "rates", "counts"))).alias("found")))
+    return found.select(id_col, F.flatten("found.rates").alias("rates"), F.flatten("found.counts").alias("counts"))
+
+
 def rolling_row_rate(rows: DataFrame, category: str | Column, date: str,
                      label: str, order: str, window: int = 20, shift: int = 0,
                      rate: str = "rate") -> DataFrame:

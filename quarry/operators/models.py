@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import cut_lineage
+
 
 def assemble(rows: DataFrame, features: list[str], out: str = "features") -> DataFrame:
     """Dense feature vector of the named numeric columns (NULL read as 0)."""
@@ -82,3 +84,26 @@ def apply_wls(rows: DataFrame, coefs: DataFrame, group: list[str], features: lis
     joined = rows.join(coefs, group, how)
     pred = sum(F.col(f"{prefix}{i}") * x for i, x in enumerate(xs))
     return joined.withColumn(out, pred).drop(*[f"{prefix}{i}" for i in range(len(xs))])
+
+
+def rank_one_factors(rows: DataFrame, left: str, right: str, value: str, weight: str,
+                     rounds: int = 8) -> tuple[DataFrame, DataFrame]:
+    """``(left, u)`` and ``(right, v)`` whose products come nearest ``value`` in weighted squares.
+
+    Rows are summed per pair first.  Each round solves one side exactly while
+    the other is held, so the error never grows.
+    """
+    w = F.col(weight)
+    pairs = cut_lineage(rows.groupBy(left, right).agg(F.sum(w).alias("_w"), F.sum(w * F.col(value)).alias("_wy")))
+
+    def solved(given: DataFrame, known: str, wanted: str, factor: str, out: str) -> DataFrame:
+        size = F.sum(F.col("_w") * F.col(factor) * F.col(factor))
+        fit = F.coalesce(F.try_divide(F.sum(F.col("_wy") * F.col(factor)), size), F.lit(0.0))
+        return cut_lineage(pairs.join(given, known).groupBy(wanted).agg(fit.alias(out)))
+
+    # Unequal first values, since equal ones would hide factors that cancel out.
+    u = pairs.select(left).distinct().withColumn("u", 0.5 + F.pmod(F.xxhash64(left), F.lit(1000)) / 1000)
+    for _ in range(rounds):
+        v = solved(u, left, right, "u", "v")
+        u = solved(v, right, left, "v", "u")
+    return u, v

@@ -257,6 +257,55 @@ FROM x GROUP BY 1, 2, 3
 """
 
 
+# Part of a date, length of its cycle and kernel base of each seasonal profile; SQL for the part.
+CYCLES = {
+    "day": (cal.days_since, 365, 0.8, "week_date - DATE '2010-01-01'"),
+    "season": (lambda date: cal.elapsed(date, 90), 4, 0.1, "(week_date - DATE '2010-01-01') // 90"),
+    "week_year": (cal.week_of_year, 52, 0.8, "(dayofyear(week_date) - 1) // 7"),
+    "week_month": (cal.week_of_month, 4, 0.8, "(day(week_date) - 1) // 7"),
+    "month": (cal.month0, 12, 0.8, "month(week_date) - 1"),
+}
+PROFILE_GROUPS = {"series": revenue.SERIES, "dept": ["dept_id"], "store": ["store_id"]}
+
+
+def profiles_by_phase(rows: DataFrame, group: list[str]) -> DataFrame:
+    """One row per group with an array over the phases of each of ``CYCLES``."""
+    out = rows.select(*group).distinct()
+    for name, (part, cycle, base, _) in CYCLES.items():
+        profile = seasonal.exponential_profile(rows, group, part("week_date"), "weekly_amount", cycle, base)
+        phases = F.sort_array(F.collect_list(F.struct("phase", "value")))
+        out = out.join(profile.groupBy(*group).agg(phases["value"].alias(f"_{name}")), group)
+    return out
+
+
+def seasonal_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal revenue profiles of every panel and request week's series, department and store over five cycles."""
+    p = panel(spark, data_dir)
+    out = p.select(*revenue.PANEL_KEY).union(requests(spark, data_dir).select(*revenue.PANEL_KEY)).distinct()
+    for level, group in PROFILE_GROUPS.items():
+        out = out.join(profiles_by_phase(p, group), group, "left").withColumns({
+            f"{level}_{name}": F.col(f"_{name}")[F.pmod(part("week_date"), F.lit(cycle))]
+            for name, (part, cycle, *_) in CYCLES.items()}).drop(*(f"_{name}" for name in CYCLES))
+    return out.select(*revenue.PANEL_KEY, *(f"{level}_{name}" for name in CYCLES for level in PROFILE_GROUPS))
+
+
+_PROFILES = [(f"{level}_{name}", keys, part, cycle, base) for name, (_, cycle, base, part) in CYCLES.items()
+             for level, keys in PROFILE_GROUPS.items()]
+SEASONAL_PROFILE_TABLE_SQL = f"""
+WITH p AS ({_PANEL_SQL}),
+r AS (SELECT store_id, dept_id, week_date FROM p
+      UNION SELECT store_id, dept_id, week_date FROM revenue_forecast_requests),
+""" + ",\n".join(f"""{name} AS (
+  SELECT {', '.join(keys)}, phase, sum(w * weekly_amount) / sum(w) AS {name}
+  FROM (SELECT p.*, phase, pow({base}, abs({part} - phase) % {cycle}) AS w FROM p, range({cycle}) c(phase))
+  GROUP BY {', '.join(keys)}, phase)""" for name, keys, part, cycle, base in _PROFILES) + f"""
+SELECT r.store_id, r.dept_id, r.week_date, {', '.join(name for name, *_ in _PROFILES)}
+FROM r
+""" + "\n".join(f"LEFT JOIN {name} ON {' AND '.join(f'r.{k} = {name}.{k}' for k in keys)} "
+                f"AND {name}.phase = ({part.replace('week_date', 'r.week_date')}) % {cycle}"
+                for name, keys, part, cycle, _ in _PROFILES)
+
+
 def dept_week_profile(rows: DataFrame, base: float = 0.8) -> DataFrame:
     """Department profile over week-of-year (cycle 52), all stores pooled."""
     return seasonal.exponential_profile(rows, ["dept_id"], cal.week_of_year("week_date"),

@@ -11,13 +11,12 @@ the department's week-of-year profile.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
-from pyspark.ml.regression import FMRegressor, GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import calendar as cal
-from quarry.operators import encode, models, revenue, seasonal
+from quarry.operators import models, revenue, seasonal
 from quarry.operators import metrics
 from quarry.operators.metrics import weighted_mae
 from quarry.plans.forecast import panel, requests, submission_id, trainable
@@ -28,7 +27,8 @@ KEY = revenue.PANEL_KEY
 CALENDAR = ["week_year", "week_month", "month0", "week_a"]
 HOLIDAYS = ["holiday_1", "holiday_2", "holiday_3", "holiday_4"]
 TARGET_STATS = ["series_median", "series_profile", "dept_profile"]
-FEATURES = CALENDAR + HOLIDAYS + revenue.CONDITIONS + TARGET_STATS
+WEEK_FEATURES = CALENDAR + HOLIDAYS + revenue.CONDITIONS
+FEATURES = WEEK_FEATURES + TARGET_STATS
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
@@ -50,9 +50,8 @@ def target_statistics(train: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def design(rows: DataFrame, conditions: DataFrame, holidays: DataFrame,
-           stats: dict[str, DataFrame]) -> DataFrame:
-    """Feature columns for panel or request rows (one output row per input row)."""
+def week_features(rows: DataFrame, conditions: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``WEEK_FEATURES`` for panel or request rows: calendar, holiday and store conditions, NULL as 0."""
     parts = cal.calendar_parts("week_date")
     out = rows.withColumns({c: parts[c] for c in CALENDAR})
     codes = holidays.select(F.col("holiday_date").alias("week_date"), "holiday_code")
@@ -61,11 +60,18 @@ def design(rows: DataFrame, conditions: DataFrame, holidays: DataFrame,
     out = out.withColumns({h: (F.col("holiday_code") == i + 1).cast("double")
                            for i, h in enumerate(HOLIDAYS)})
     out = revenue.covariate_join(out, conditions, "left")
-    out = out.withColumn("phase", F.pmod(F.col("week_year"), F.lit(52)))
+    return out.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in WEEK_FEATURES})
+
+
+def design(rows: DataFrame, conditions: DataFrame, holidays: DataFrame,
+           stats: dict[str, DataFrame]) -> DataFrame:
+    """Feature columns for panel or request rows (one output row per input row)."""
+    out = week_features(rows, conditions, holidays)
+    out = out.withColumn("phase", F.pmod(F.col("week_year").cast("int"), F.lit(52)))
     out = (out.join(stats["median"], revenue.SERIES, "left")
            .join(stats["series"], revenue.SERIES + ["phase"], "left")
            .join(stats["dept"], ["dept_id", "phase"], "left"))
-    return out.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in FEATURES})
+    return out.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in TARGET_STATS})
 
 
 def _finite(c: str) -> F.Column:
@@ -163,47 +169,21 @@ def per_group_fit_predict(train_panel: DataFrame, score: DataFrame, conditions:
 
 def factorization_fit_predict(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,
                               holidays: DataFrame) -> DataFrame:
-    """Rank-one store x department factors plus global linear features.
+    """One linear model of all rows plus a factor of the store times a factor of the department.
 
-    Stores and departments are one-hot slots fitted on the training rows;
-    an unseen store or department maps to the dropped last slot, so it
-    contributes nothing.  Dense features and the target are standardised.
-    ``FMRegressor`` takes no sample weights, so holiday rows are repeated
-    five times.
+    The factors are fitted to what the linear part leaves; stores and
+    departments without training rows add nothing to it.
     """
-    tr, sc = _prepare(train_panel, score, conditions, holidays)
-    spark = tr.sparkSession
-    stores = encode.store_index(tr, "store_id", "_s")
-    depts = encode.store_index(tr, "dept_id", "_d")
-    n_s, n_d = stores.count(), depts.count()
-    slots = spark.range(max(n_s, n_d) + 1).select(
-        F.least(F.col("id"), F.lit(n_s)).cast("double").alias("_s"),
-        F.least(F.col("id"), F.lit(n_d)).cast("double").alias("_d"))
-    onehot = OneHotEncoder(inputCols=["_s", "_d"], outputCols=["_so", "_do"],
-                           dropLast=True).fit(slots)
-
-    def vectorise(rows: DataFrame) -> DataFrame:
-        x = (rows.join(stores, "store_id", "left").join(depts, "dept_id", "left")
-             .withColumn("_s", F.coalesce(F.col("_s"), F.lit(n_s)).cast("double"))
-             .withColumn("_d", F.coalesce(F.col("_d"), F.lit(n_d)).cast("double")))
-        return onehot.transform(models.assemble(x, FEATURES, "_dense"))
-
-    reps = tr.withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int"))))
-    train_v = vectorise(reps)
-    scaler = StandardScaler(inputCol="_dense", outputCol="_scaled", withMean=True,
-                            withStd=True).fit(train_v)
-    joiner = VectorAssembler(inputCols=["_so", "_do", "_scaled"], outputCol="features")
-    moments = tr.agg(F.avg("weekly_amount").alias("_mu"),
-                     F.stddev_pop("weekly_amount").alias("_sd"))
-    train_v = joiner.transform(scaler.transform(train_v)).crossJoin(F.broadcast(moments))
-    train_v = train_v.withColumn("_y", (F.col("weekly_amount") - F.col("_mu")) / F.col("_sd"))
-    fm = FMRegressor(featuresCol="features", labelCol="_y", factorSize=1, regParam=0.01,
-                     stepSize=0.05, maxIter=100, seed=7, solver="adamW")
-    model = fm.fit(train_v)
-    scored = joiner.transform(scaler.transform(vectorise(sc))).crossJoin(F.broadcast(moments))
-    pred = model.transform(scored)
-    return pred.select(*KEY, (_finite("prediction") * F.col("_sd") + F.col("_mu"))
-                       .alias("weekly_sales"))
+    tr, sc = (week_features(rows, conditions, holidays) for rows in (training_rows(train_panel), score))
+    model = LinearRegression(featuresCol="features", labelCol="weekly_amount", weightCol="weight",
+                             regParam=1e-3, maxIter=100).fit(models.assemble(tr, WEEK_FEATURES))
+    rest = model.transform(models.assemble(tr, WEEK_FEATURES)).withColumn(
+        "_rest", F.col("weekly_amount") - F.col("prediction"))
+    stores, depts = models.rank_one_factors(rest, "store_id", "dept_id", "_rest", "weight")
+    scored = (model.transform(models.assemble(sc, WEEK_FEATURES))
+              .join(stores, "store_id", "left").join(depts, "dept_id", "left"))
+    return scored.select(*KEY, (_finite("prediction") + F.coalesce(F.col("u") * F.col("v"), F.lit(0.0)))
+                         .alias("weekly_sales"))
 
 
 def forecast_with_fallback(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,

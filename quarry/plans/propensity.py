@@ -91,6 +91,22 @@ SELECT proposal_id, 0.0, CAST(0 AS BIGINT) FROM p WHERE date_posted < DATE '2010
 """
 
 
+HISTORY_CATEGORIES = [
+    "resource_type", "teacher_prefix", "teacher_acctid", "schoolid", "school_city", "school_state", "school_metro",
+    "school_district", "school_county", "primary_focus_subject", "primary_focus_area", "secondary_focus_subject",
+    "secondary_focus_area", "poverty_level", "grade_level"]
+HISTORY_STARTS = [None, "2010-01-01", "2011-01-01", "2012-01-01", "2013-01-01", "2013-07-01", "2013-10-01"]
+
+
+def outcome_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier-day rates of all eleven outcomes by fifteen categories, each counted from seven start dates."""
+    t = Tables(spark, data_dir)
+    outcomes = prop.label_join(t.proposals, t.proposal_outcomes).drop("date_posted")
+    rows = t.proposals.select("proposal_id", "date_posted", *HISTORY_CATEGORIES).join(outcomes, "proposal_id")
+    return history.target_rates_by_category(rows, "proposal_id", HISTORY_CATEGORIES, "date_posted",
+                                            prop.OUTCOME_FLAGS + prop.OUTCOME_NUMBERS, HISTORY_STARTS)
+
+
 def rolling_row_rate(spark: SparkSession, data_dir: str, category: str = "teacher_acctid",
                      window: int = 20, shift: int = 0) -> DataFrame:
     """Mean label of the category's latest proposals, as known on earlier days."""

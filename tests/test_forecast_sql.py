@@ -20,6 +20,7 @@ CASES = [
     (q.exponential_kernel, q.EXPONENTIAL_KERNEL_SQL, SERIES_PHASE),
     (q.triangular_kernel, q.TRIANGULAR_KERNEL_SQL, SERIES_PHASE),
     (q.timeline_kernel, q.TIMELINE_KERNEL_SQL, KEY),
+    (q.seasonal_profile_table, q.SEASONAL_PROFILE_TABLE_SQL, KEY),
     (q.nonlinear_features, q.NONLINEAR_FEATURES_SQL, STORE_WEEK),
     (q.category_cross, q.CATEGORY_CROSS_SQL, KEY),
     (q.missingness_cross, q.MISSINGNESS_CROSS_SQL, STORE_WEEK),
