@@ -48,3 +48,13 @@ def test_copies_are_repeated_with_their_columns(spark):
     words = sum(len(words_of(r["text"])) for r in out.collect())
     assert words == pytest.approx(sum(len(words_of(r["text"])) for r in docs.collect()), rel=0.02)
     assert repeated(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_short_documents_make_up_for_a_long_one(spark):
+    sizes = [("long", 5000)] + [("long", k % 40 + 1) for k in range(300)] + [("other", 30)] * 400
+    sized = spark.createDataFrame([(k, s, n) for k, (s, n) in enumerate(sizes)], "doc_id long, source string, size long") \
+        .withColumn("mark", F.xxhash64("doc_id"))
+    for weights in ((5, 2), (1, 2), (1, 5)):
+        off = mixed(sized, weights).groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
+        for row in off.collect():
+            assert row["taken"] == pytest.approx(row["target"], abs=30)
