@@ -52,10 +52,12 @@ def sample_dictionaries(labelled: DataFrame, lang: str = "lang", text: str = "te
     """Bytes of sample texts for every language of ``labelled``, as many for each, commonest language first.
 
     At most ``SAMPLE_TEXTS`` texts of a language are read, chosen by their hash.
-    They are cut to ``SAMPLE_CHARS`` characters, so that a few long ones don't
-    fill the dictionary.
+    They are cut to ``SAMPLE_CHARS`` characters from their first letter on, so
+    that a few long ones don't fill the dictionary.  Texts without letters are
+    left out.  The sample of a language with less text than others is repeated.
     """
-    rows = labelled.filter(F.col(lang).isNotNull() & (F.length(text) > 0))
+    rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    sample = F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{SAMPLE_CHARS - 1}}}", 0)
     counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
     if not counts:
         return {}
@@ -63,14 +65,15 @@ def sample_dictionaries(labelled: DataFrame, lang: str = "lang", text: str = "te
     limits = F.create_map(*(F.lit(x) for pair in share.items() for x in pair))
     place = F.pmod(F.xxhash64(text), F.lit(1_000_003))
     chosen = (rows.filter(place < limits[F.col(lang)] * 1_000_003)
-              .select(F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), place.alias("place"))
+              .select(F.col(lang).alias("lang"), sample.alias("text"), place.alias("place"))
               .distinct())
     # The rows of a language number about twice SAMPLE_TEXTS by now.
     kept = (chosen.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("rows"))
             .select("lang", F.slice("rows", 1, SAMPLE_TEXTS)["text"].alias("texts")).collect())
     joined = {r["lang"]: b" ".join(letters_only(pa.array(r["texts"]))) for r in kept}
-    size = min(DICTIONARY_BYTES, *map(len, joined.values())) if joined else 0
-    return {name: joined[name][:size] for name in sorted(joined, key=lambda name: (-counts[name], name))}
+    size = min(DICTIONARY_BYTES, max(map(len, joined.values()), default=0))
+    return {name: b" ".join([joined[name]] * (size // len(joined[name]) + 1))[:size]
+            for name in sorted(joined, key=lambda name: (-counts[name], name))}
 
 
 class Encoder:

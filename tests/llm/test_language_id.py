@@ -22,6 +22,17 @@ def test_held_out_accuracy(spark):
     assert found.filter("lang = lang_pred and accepted and score between 0 and 1").count() == 80
 
 
+def test_rare_labels_leave_other_languages_their_samples(spark):
+    full = frame(spark, texts("aa", 1, 60), "aa").union(frame(spark, texts("bb", 2, 60), "bb"))
+    rare = frame(spark, ["zu kwa ngi lo be thu"], "cc").union(frame(spark, ["123"], "dd"))
+    alone, learned = sample_dictionaries(full), sample_dictionaries(full.union(rare))
+    assert sorted(learned) == ["aa", "bb", "cc"]
+    assert len({len(d) for d in learned.values()}) == 1
+    assert all(learned[name].startswith(alone[name]) for name in alone)
+    held_out = frame(spark, texts("aa", 3, 40), "aa").union(frame(spark, texts("bb", 4, 40), "bb"))
+    assert identified(held_out, learned).filter("lang = lang_pred and accepted").count() == 80
+
+
 def test_texts_without_letters_are_undetermined(spark):
     learned = sample_dictionaries(frame(spark, texts("aa", 1, 9), "aa"))
     rows = identified(frame(spark, [None, "", "12 -- 3", "€ 5", "é"]), learned).collect()
