@@ -1,12 +1,16 @@
 """Quality rules whose cutoffs are chosen under a limit on false rejections.
 
 Every rule rejects a document when one measured ratio lies beyond a cutoff.
-Labelled documents serve as holdout: within each stratum (a language) a rule's
-cutoffs are tested from the loosest to the strictest.  A cutoff passes when an
-exact binomial test shows, at the corrected level, that it rejects at most
-``risk`` of the good documents; the first failure ends the sequence, so no
-correction is due within one rule.  Across rules and strata the level is
-divided by their number (Bonferroni).  A stratum with too few labels to prove
+Labelled documents serve as holdout: within each stratum (a language) the
+cutoffs are tightened in a fixed order, rule by rule, from the loosest to the
+strictest.  A step passes when an exact binomial test shows that all rules
+together, with the cutoffs reached so far, reject at most ``risk`` of the good
+documents.  As long as steps pass, no correction is due within a stratum; the
+level is only divided by the number of strata (Bonferroni).
+
+A step that fails ends its rule.  The next rules go on at a small share of the
+level, divided by the number of places where a failure can occur, so that the
+limit holds for whatever is chosen.  A stratum with too few labels to prove
 anything keeps all its documents.
 """
 
@@ -28,6 +32,8 @@ from quarry.sources.tables import read_table
 WINDOW = 5
 RISK = 0.02
 LEVEL = 0.05
+# Share of the level that is set aside for going on after a failed step.
+SET_ASIDE = 0.001
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
@@ -115,35 +121,46 @@ def surely_within(rejected: int, total: int, risk: float, level: float) -> bool:
     return top + math.log(sum(math.exp(x - top) for x in terms)) <= math.log(level)
 
 
+def tightest_cutoffs(counts: np.ndarray, first: np.ndarray, risk: float, level: float) -> list[float | None]:
+    """A cutoff per rule, or None, for one stratum.
+
+    ``counts`` good documents each are rejected by rule ``k`` from its cutoff number ``first[:, k]`` on.
+    """
+    total, rejected = int(counts.sum()), np.zeros(len(counts), bool)
+    steps = sum(map(len, CUTOFFS.values()))
+    level *= 1 - SET_ASIDE
+    chosen: list[float | None] = []
+    for rule, cuts in enumerate(CUTOFFS.values()):
+        best, reached = None, rejected
+        for k, cut in enumerate(cuts):
+            beyond = rejected | (first[:, rule] <= k)
+            if not surely_within(int(counts[beyond].sum()), total, risk, level):
+                level *= SET_ASIDE / steps
+                break
+            best, reached = cut, beyond
+        rejected = reached
+        chosen.append(best)
+    return chosen
+
+
 def risk_controlled_cutoffs(holdout: DataFrame, risk: float = RISK, level: float = LEVEL) -> DataFrame:
     """``stratum``, ``n_good`` and a cutoff per rule from measured ``holdout`` rows, all of them good.
 
     The limit ``risk`` holds for all rules of a stratum together.  A null
     cutoff means that the rule may reject nothing there.
     """
-    good = holdout.groupBy("stratum").agg(
-        F.count(F.lit(1)).alias("n_good"),
-        *(F.array(*(F.sum((value > cut).cast("long")) for cut in CUTOFFS[rule])).alias(rule)
-          for rule, value in rule_values().items()))
-    n_strata = good.count()
-
-    def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            out = frame[["stratum", "n_good"]].copy()
-            for rule, cuts in CUTOFFS.items():
-                chosen = []
-                for total, rejected in zip(frame["n_good"], frame[rule]):
-                    best = None
-                    for cut, k in zip(cuts, rejected):
-                        if not surely_within(int(k), int(total), risk / len(CUTOFFS),
-                                             level / (len(CUTOFFS) * n_strata)):
-                            break
-                        best = cut
-                    chosen.append(best)
-                out[rule] = pd.Series(chosen, index=frame.index, dtype="float64")
-            yield out
-
-    return good.mapInPandas(choose, "stratum string, n_good long, " + ", ".join(f"{r} double" for r in CUTOFFS))
+    # Documents that the same cutoffs reject are one row; their number doesn't grow with the holdout.
+    first = [sum((value <= cut).cast("int") for cut in CUTOFFS[rule]).alias(rule) for rule, value in rule_values().items()]
+    alike = holdout.select("stratum", *first).groupBy("stratum", *CUTOFFS).agg(F.count(F.lit(1)).alias("n_good"))
+    n_strata = max(1, holdout.select("stratum").distinct().count())
+
+    def choose(frame: pd.DataFrame) -> pd.DataFrame:
+        chosen = tightest_cutoffs(frame["n_good"].to_numpy(), frame[list(CUTOFFS)].to_numpy(), risk, level / n_strata)
+        return pd.DataFrame({"stratum": frame["stratum"].iloc[:1], "n_good": frame["n_good"].sum(),
+                             **{rule: pd.Series([cut], frame.index[:1], "float64") for rule, cut in zip(CUTOFFS, chosen)}})
+
+    return alike.groupBy("stratum").applyInPandas(
+        choose, "stratum string, n_good long, " + ", ".join(f"{r} double" for r in CUTOFFS))
 
 
 def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = RISK,

@@ -1,7 +1,9 @@
 import random
 from collections import Counter
 
-from quarry.llm.quality_rules import COUNTS, judged, surely_within
+import numpy as np
+
+from quarry.llm.quality_rules import COUNTS, CUTOFFS, judged, surely_within, tightest_cutoffs
 from tests.llm.samples import SCHEMA, frame, groups_of_copies, prose, words_of
 
 
@@ -36,6 +38,32 @@ def test_cutoffs_reject_noise_and_spare_good_documents(spark):
     assert not any(r["kept"] for r in rows if r["doc_id"] >= 2000)
 
 
+def test_217_good_labels_are_enough_in_each_of_four_languages(spark):
+    rng = random.Random(7)
+    good = [" ".join(f"{w}{k}" for k, w in enumerate(prose(rng, 20).split())) for _ in range(217)]
+    texts = good + [" ".join(w + "###" for w in t.split()) for t in good[:9]]
+    docs = frame(spark, texts * 4).selectExpr("doc_id", f"concat('l', doc_id div {len(texts)}) as lang", "text")
+    labels = docs.selectExpr("doc_id", f"int(doc_id % {len(texts)} < 217) as quality")
+    rows = judged(docs, labels).collect()
+    assert [r["doc_id"] for r in rows if r["base_failed"]] == []
+    assert all(r["kept"] == (r["doc_id"] % len(texts) < 217) for r in rows)
+
+
+def test_a_rule_that_does_not_suit_a_language_leaves_the_others():
+    # All good documents have long words; nothing else is beyond any cutoff.
+    first = np.array([[0 if rule == "chars_per_word" else len(cuts) for rule, cuts in CUTOFFS.items()]])
+    chosen = dict(zip(CUTOFFS, tightest_cutoffs(np.array([1000]), first, 0.02, 0.05)))
+    assert chosen == {rule: None if rule == "chars_per_word" else cuts[-1] for rule, cuts in CUTOFFS.items()}
+
+
+def test_all_rules_together_stay_within_the_risk():
+    # Each rule alone rejects 1% of the good documents, and always others.
+    first = np.array([[len(c) for c in CUTOFFS.values()]] * 6)
+    np.fill_diagonal(first[:5], 0)
+    chosen = tightest_cutoffs(np.array([100] * 5 + [9500]), first, 0.02, 0.05)
+    assert sum(cut is not None for cut in chosen) == 1
+
+
 def test_without_labels_only_the_base_rules_reject(spark):
     docs = frame(spark, ["## " * 40, None, " ".join(f"###{k}" for k in range(30))], lang=None)
     labels = spark.createDataFrame([], "doc_id long, quality int")
