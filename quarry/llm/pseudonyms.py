@@ -10,6 +10,7 @@ replaced by keyed digests.  Everything is built from SQL functions.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,12 @@ PATTERNS = {
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)",
     "date": r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d-]|\.\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
+# Any run of digit groups that may hold a card number; it ends where something else begins.
+PATTERNS["card"] = rf"(?<!\d)\d(?:(?![ -](?:{'|'.join(PATTERNS.values())}))[ -]?+\d){{12,}}+"
+CARD_DIGITS = (13, 19)
+# Cards are written in groups of at least so many digits, except for the last.
+CARD_GROUP = 4
 ANY = "|".join(PATTERNS.values())
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
 
@@ -55,6 +60,11 @@ def permuted(left: Column, right: Column, left_size: Column, right_size: Column,
     return F.aggregate(F.array(*map(F.lit, range(ROUNDS))), start, turn)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` needs it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def digits_of(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
@@ -92,10 +102,53 @@ def in_format(shape: Column, digits: Column) -> Column:
 
 def card_pseudonym(text: Column, key: str) -> Column:
     """Permutes valid card numbers among themselves; null for others."""
-    digits = digits_of(text)
-    body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    check = (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(luhn_sum(digits) % 10 == 0, in_format(text, F.concat(body, check.cast("string"))))
+    def changed(digits: Column) -> Column:
+        body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
+        return bound(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
+
+    return bound(digits_of(text), lambda digits: F.when(
+        luhn_sum(digits) % 10 == 0, bound(changed(digits), lambda made: in_format(text, made))))
+
+
+def cards_pseudonym(text: Column, key: str) -> Column:
+    """``(text, n)``: digit groups with the ``n`` valid card numbers among them replaced.
+
+    From the left, the longest run of whole groups that is a valid card number
+    is taken.  At the start any grouping will do; further on groups must be as
+    long as those of cards, since in a table of short numbers one run in ten
+    would pass as a card.
+    """
+    least, most = CARD_DIGITS
+    groups = F.regexp_extract_all(text, F.lit("[0-9]+[ -]?"), F.lit(0))
+
+    def run(groups: Column, place: Column, n: Column) -> Column:
+        return F.regexp_replace(F.array_join(F.slice(groups, place, n), ""), "[ -]$", "")
+
+    def step(groups: Column, state: Column, place: Column) -> Column:
+        def is_card(n: Column) -> Column:
+            return bound(run(groups, place, n), lambda found: bound(digits_of(found), lambda digits: (
+                F.length(digits).between(least, most)
+                & ((place == 1) | ~found.rlike(rf"(?<!\d)\d{{1,{CARD_GROUP - 1}}}[ -]"))
+                & (luhn_sum(digits) % 10 == 0))))
+
+        group = F.element_at(groups, place)
+        longest = F.least(F.size(groups) - place + 1, F.lit(most))
+        taken = F.coalesce(F.get(F.filter(F.sequence(longest, F.lit(1), F.lit(-1)), is_card), F.lit(0)), F.lit(0))
+        chosen = bound(taken, lambda n: F.when(n > 0, F.struct(
+            (n - 1).alias("covered"),
+            F.concat(state["text"], bound(run(groups, place, n), lambda found: card_pseudonym(found, key)),
+                     F.regexp_extract(F.element_at(groups, place + n - 1), "[ -]?$", 0)).alias("text"),
+            (state["n"] + 1).alias("n"))
+        ).otherwise(F.struct(F.lit(0).alias("covered"), F.concat(state["text"], group).alias("text"),
+                             state["n"].alias("n"))))
+        return F.when(state["covered"] > 0, F.struct(
+            (state["covered"] - 1).alias("covered"), state["text"].alias("text"), state["n"].alias("n"))
+        ).otherwise(chosen)
+
+    start = F.struct(F.lit(0).alias("covered"), F.lit("").alias("text"), F.lit(0).alias("n"))
+    return bound(groups, lambda g: F.aggregate(
+        F.sequence(F.lit(1), F.size(g)), start, lambda state, place: step(g, state, place),
+        lambda state: F.struct(state["text"].alias("text"), state["n"].alias("n"))))
 
 
 def phone_pseudonym(text: Column, key: str) -> Column:
@@ -147,7 +200,7 @@ def secret_pseudonym(text: Column, key: str) -> Column:
 
 
 PSEUDONYMS = {"mail": mail_pseudonym, "secret": secret_pseudonym, "phone": phone_pseudonym,
-              "address": address_pseudonym, "date": date_pseudonym, "card": card_pseudonym}
+              "address": address_pseudonym, "date": date_pseudonym}
 
 
 def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -156,20 +209,20 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
     Numbers and dates that fail validation stay as they are, null texts too.
     """
     def replacement(found: Column) -> Column:
-        kinds = None
-        for kind, pattern in PATTERNS.items():
-            fits = found.rlike(f"^(?:{pattern})$")
-            made = F.coalesce(PSEUDONYMS[kind](found, key), found)
-            kinds = F.when(fits, made) if kinds is None else kinds.when(fits, made)
-        return kinds.otherwise(found)
+        kinds = F
+        for kind, pseudonym in PSEUDONYMS.items():
+            made = F.coalesce(pseudonym(found, key), found)
+            kinds = kinds.when(found.rlike(f"^(?:{PATTERNS[kind]})$"), F.struct(
+                made.alias("text"), (made != found).cast("int").alias("n")))
+        return kinds.otherwise(cards_pseudonym(found, key))
 
     text = F.col(text_col)
     found = docs.withColumn("_found", F.when(text.rlike("[0-9@=:]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))))
     made = found.withColumn("_made", F.transform("_found", replacement))
     between = F.split(text, ANY, -1)
     joined = F.array_join(F.flatten(F.zip_with(
-        between, "_made", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    changed = F.size(F.filter(F.zip_with("_found", "_made", lambda a, b: a != b), lambda x: x))
+        between, "_made", lambda a, b: F.array(a, F.coalesce(b["text"], F.lit(""))))), "")
+    changed = F.aggregate("_made", F.lit(0), lambda total, made: total + made["n"])
     return (made.withColumn("n_replaced", F.when(F.size("_found") > 0, changed).otherwise(0))
             .withColumn(text_col, F.when(F.col("n_replaced") > 0, joined).otherwise(text))
             .drop("_found", "_made"))

@@ -32,6 +32,22 @@ def test_formats_and_links(spark):
     assert pseudonymised(spark.createDataFrame([], SCHEMA), "key").count() == 0
 
 
+def test_cards_beside_other_numbers(spark):
+    card, kept = "4111 1111 1111 1111", ["{} 12/27", "{} 123", "12 {}", "2031 {} 12/27 123", "no 7 {}-99 4", "{} 1 2 3 4 5 6 7 8"]
+    moved = ["{} 2024-01-02", "{} 10.20.30.40", "{} 12jo@mail.example.com", "{} +1 (212) 555-0100", "{} {}"]
+    texts = [t.replace("{}", card) for t in kept + moved] + ["4111 1111 1111 1112", "4" * 40, "1 2 3 4 5 6 7 8 9 " * 9]
+    rows = [r for r in pseudonymised(frame(spark, texts), "key").orderBy("doc_id").collect()]
+    made = re.match(r"[\d ]{19}", rows[0]["text"])[0]
+    assert made != card and luhn(made.replace(" ", ""))
+    assert [r["text"] for r in rows[:len(kept)]] == [t.replace("{}", made) for t in kept]
+    assert [r["n_replaced"] for r in rows] == [1] * len(kept) + [2] * len(moved) + [0, 0, 1]
+    for r, t in zip(rows[len(kept):], moved):
+        assert r["text"].startswith(made) and t.split("{} ")[-1].replace("{}", card) not in r["text"]
+    assert [r["text"] for r in rows[-3:-1]] == texts[-3:-1]
+    # Of a table of short numbers, only a run at its start can pass as a card.
+    assert rows[-1]["text"][38:] == texts[-1][38:]
+
+
 def test_dates_are_permuted(spark):
     days = spark.range(10227).select(F.date_format(F.date_add(F.lit("1985-01-01").cast("date"), F.col("id").cast("int")),
                                                    "yyyy-MM-dd").alias("day"))
