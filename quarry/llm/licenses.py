@@ -60,11 +60,11 @@ def licensed(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col
     whole = canonical(text)
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                        F.when(whole != "", F.sha2(whole, 256)).alias("digest"),
-                       F.filter(F.split(text, "\n"), lambda line: F.lower(line).rlike("licen[sc]e|public domain|warranty"))
+                       F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.sha2(canonical(line), 256)))
                        .alias("lines"))
-    lines = (rows.select("id", "text_key", F.explode("lines").alias("line")).distinct()
-             .select("id", "text_key", F.sha2(canonical(F.col("line")), 256).alias("digest")))
-    notices = (lines.join(known, "digest").groupBy("id", "text_key")
+    lines = rows.select("id", "text_key", F.explode("lines").alias("digest"))
+    # The known digests are few, whatever the documents hold; so no line has to be moved.
+    notices = (lines.join(F.broadcast(known), "digest").groupBy("id", "text_key")
                .agg(F.sort_array(F.collect_set("license")).alias("notices")))
     notices = notices.select(F.col("id").alias("n_id"), F.col("text_key").alias("n_key"), "notices")
     same = F.col("id").eqNullSafe(F.col("n_id")) & (F.col("text_key") == F.col("n_key"))

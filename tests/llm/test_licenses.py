@@ -1,4 +1,4 @@
-from quarry.llm.license_texts import MIT
+from quarry.llm.license_texts import KNOWN_TEXTS, MIT
 from quarry.llm.licenses import known_digests, licensed
 from tests.llm.samples import SCHEMA, frame
 
@@ -10,3 +10,10 @@ def test_entire_texts_and_notices(spark):
     assert rows == {0: ("MIT", []), 1: (None, []), 2: (None, ["MIT"]), 3: ("CC-BY-NC-4.0", ["CC-BY-NC-4.0"]),
                     4: (None, []), 5: (None, []), 6: (None, [])}
     assert licensed(spark.createDataFrame([], SCHEMA), known_digests(spark)).count() == 0
+
+
+def test_every_known_notice_is_found_as_a_line(spark):
+    notices = [(name, text) for name, text in KNOWN_TEXTS if "\n" not in text]
+    docs = frame(spark, [f"Some words.\n  {text}.\nMore words." for _, text in notices])
+    found = {r["doc_id"]: r["notices"] for r in licensed(docs, known_digests(spark)).collect()}
+    assert found == {k: [name] for k, (name, _) in enumerate(notices)}
