@@ -11,6 +11,7 @@ tokens that no such suffix covers are kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,8 +41,26 @@ BLOCKS = frozenset(
     "li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 
 
+HEAD = frozenset("base link meta noscript script style template title".split())
+CELLS = frozenset("td th caption template object button".split())
+# Open elements that a start tag ends, and those beyond which it ends none.
+ENDS = {
+    **{tag: (frozenset(["p"]), CELLS) for tag in (BLOCKS | {"aside", "footer", "form", "header", "menu", "nav"})},
+    "li": (frozenset(["li"]), frozenset("ul ol menu".split())),
+    **dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), frozenset(["dl"]))),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), frozenset(["table"]))),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (frozenset(["thead", "tbody", "tfoot"]), frozenset(["table"]))),
+}
+TABLE_PARTS = frozenset("table thead tbody tfoot tr".split())
+
+
 class PageReader(HTMLParser):
-    """Collects the text blocks of a page, those of its main part apart."""
+    """Collects the text blocks of a page, those of its main part apart.
+
+    Elements end where HTML ends them, with or without an end tag.  Furniture
+    is skipped; what only its name marks as such isn't if the main part is in it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -49,47 +68,78 @@ class PageReader(HTMLParser):
         self.plain: list[str] = []
         self.words: list[str] = []
         self.in_main, self.has_main = 0, False
-        self.skipped, self.depth = "", 0
+        # Open elements, each with what it is skipped by: "tag", "name" or nothing.
+        self.open: list[tuple[str, str]] = []
+        self.counts: Counter[str] = Counter()
+        self.skips: Counter[str] = Counter()
+
+    @property
+    def skipped(self) -> bool:
+        return bool(self.skips["tag"] or self.skips["name"])
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.words).split()):
             (self.main if self.in_main else self.plain).append(text)
         self.words = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            self.depth += tag == self.skipped
+    def end_element(self, tags: frozenset[str], barrier: frozenset[str]) -> None:
+        """Ends the innermost open element of ``tags`` and all within it, unless one of ``barrier`` is between."""
+        if not any(self.counts[tag] for tag in tags):
             return
-        if tag == "br":
+        for place in range(len(self.open) - 1, -1, -1):
+            if self.open[place][0] in tags:
+                break
+            if self.open[place][0] in barrier:
+                return
+        while len(self.open) > place:
+            tag, skip = self.open[-1]
+            if tag in BLOCKS and not self.skipped:
+                self.end_block()
+                self.in_main -= tag in MAIN
+            self.open.pop()
+            self.counts[tag] -= 1
+            self.skips[skip] -= 1
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.counts["head"] and tag not in HEAD:
+            self.end_element(frozenset(["head"]), frozenset(["template"]))
+        if tag in ENDS:
+            self.end_element(*ENDS[tag])
+        if tag == "br" and not self.skipped:
             self.words.append(" ")
-        if tag in VOID and tag != "hr":
-            return
-        named = any(k in ("class", "id", "role") and v and FURNITURE_NAMES.search(v) for k, v in attrs)
-        if tag in FURNITURE or named and tag not in ("html", "body", *MAIN):
-            if tag in BLOCKS or tag in FURNITURE:
+        if tag in VOID:
+            if tag == "hr" and not self.skipped:
                 self.end_block()
-            self.skipped, self.depth = tag, 1
-        elif tag in BLOCKS:
+            return
+        if tag in MAIN and not self.in_main and not self.skips["tag"] and self.skips["name"]:
+            self.open = [(name, "" if skip == "name" else skip) for name, skip in self.open]
+            self.skips["name"] = 0
+        named = tag not in ("html", "body", *MAIN) and any(
+            k in ("class", "id", "role") and v and FURNITURE_NAMES.search(v) for k, v in attrs)
+        skip = "tag" if tag in FURNITURE else "name" if named else ""
+        if not self.skipped and (tag in BLOCKS or tag in FURNITURE):
             self.end_block()
             if tag in MAIN:
                 self.in_main += 1
                 self.has_main = True
+        self.open.append((tag, skip))
+        self.counts[tag] += 1
+        self.skips[skip] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-        elif tag in BLOCKS:
+        if tag in BLOCKS and not self.skipped:
             self.end_block()
-            if tag in MAIN and self.in_main:
-                self.in_main -= 1
+        if tag not in ("html", "body"):
+            self.end_element(frozenset([tag]), frozenset() if tag in TABLE_PARTS else CELLS if tag in BLOCKS | FURNITURE
+                             else BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_element(frozenset(["head"]), frozenset())
         if not self.skipped:
             self.words.append(data)
 

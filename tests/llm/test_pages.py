@@ -35,6 +35,18 @@ def test_named_main_part():
     assert text_blocks(None) == (False, [])
 
 
+def test_skipped_elements_end_without_end_tags():
+    assert text_blocks("<html><head><title>t</title><body><p>text") == (False, ["text"])
+    assert text_blocks("<head><meta name=a><title>t</title>text") == (False, ["text"])
+    assert text_blocks("<ul><li class=menu>a<li>b</ul><ul><li class=menu>c</ul>d") == (False, ["b", "d"])
+    assert text_blocks("<p class=ad>a<p>b<table><tr><td class=ad>c<td>d</table>e") == (False, ["b", "d", "e"])
+
+
+def test_wrappers_of_the_main_part_stay():
+    page = '<div class="no-sidebar">x<nav>y</nav><div><article>a<div class="comments"><article>z</article></div>b</article></div></div>'
+    assert text_blocks(page) == (True, ["a", "b"])
+
+
 def test_repeated_runs_of_a_host_go(spark):
     line = "this host says the same thing on every page"
     html = "<div>{}</div><p>text number {} stands only here and nowhere else at all</p>"
