@@ -2,10 +2,8 @@
 
 Markup decides where a page names its main part (``article`` or ``main``) and
 its furniture (menus, footers, adverts, forms and so on).  For pages that name
-no main part, a host's repeated text decides: the suffixes of all its pages'
-token streams are brought into order by their first tokens; suffixes of
-distinct pages that agree for long enough mark boilerplate, and the runs of
-tokens that no such suffix covers are kept.
+no main part, a host's repeated text decides: runs of whole blocks that stand on
+pages with different texts too, and are long enough, are boilerplate.
 """
 
 from __future__ import annotations
@@ -14,17 +12,16 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.url_filter import host_and_path
-from quarry.llm.words import SPACED, Texts, sequence_hash
 from quarry.sources.tables import read_table
 
-# Suffixes that agree in so many tokens, on distinct pages of a host, are boilerplate.
+# Runs of repeated blocks with at least so many tokens are boilerplate.
 REPEATED_TOKENS = 6
 
 MAIN = frozenset("article main".split())
@@ -154,56 +151,40 @@ def text_blocks(html: str | None) -> tuple[bool, list[str]]:
 
 
 def page_blocks(pages: DataFrame, id_col: str) -> DataFrame:
-    """``(id, url, page, host, named, blocks)`` for every row; ``page`` tells distinct pages apart."""
+    """``(id, url, host, named, blocks, page)`` for every row; ``page`` tells a host's different texts apart."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                found = [text_blocks(h.as_py()) for h in part.column(3)]
+                found = [text_blocks(h.as_py()) for h in part.column(2)]
                 hosts = [host_and_path(u)[0] for u in part.column(1).to_pylist()]
-                yield pa.record_batch([*part.columns[:3], pa.array(hosts, pa.string()),
+                yield pa.record_batch([*part.columns[:2], pa.array(hosts, pa.string()),
                                        pa.array([f[0] for f in found], pa.bool_()),
                                        pa.array([f[1] for f in found], pa.list_(pa.string()))],
-                                      ["id", "url", "page", "host", "named", "blocks"])
+                                      ["id", "url", "host", "named", "blocks"])
 
     kind = pages.schema[id_col].dataType.simpleString()
-    return pages.select(id_col, "url", F.xxhash64(id_col, "url", "html"), "html").mapInArrow(
-        rows, f"id {kind}, url string, page long, host string, named boolean, blocks array<string>")
+    return pages.select(id_col, "url", "html").mapInArrow(
+        rows, f"id {kind}, url string, host string, named boolean, blocks array<string>").withColumn(
+        "page", F.xxhash64("host", "blocks"))
 
 
-def repeated_tokens(pages: DataFrame, tokens: int = REPEATED_TOKENS) -> DataFrame:
-    """``(page, covered)``: where suffixes begin whose first ``tokens`` tokens another page of the host has too.
+def repeated_blocks(pages: DataFrame) -> DataFrame:
+    """``(page, repeated)``: hashes of the blocks that another text of the host has too."""
+    entries = pages.select("host", "page", F.explode(F.transform("blocks", lambda b: F.xxhash64(b))).alias("block")).distinct()
+    repeated = (entries.groupBy("host", "block").agg(F.min("page").alias("a"), F.max("page").alias("b"))
+                .filter("a < b").select("host", "block"))
+    return entries.join(repeated, ["host", "block"]).groupBy("page").agg(F.collect_set("block").alias("repeated"))
 
-    A page of fewer tokens counts as one suffix.
-    """
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for host, page, blocks in zip(*(c.to_pylist() for c in batch.columns)):
-                data = np.frombuffer(" ".join(blocks).encode(), np.uint8)
-                t = Texts(data, np.array([0, len(data)]), SPACED, fold_case=False)
-                first, heads = t.windows(tokens)
-                if not len(first) and len(t.hashes):
-                    first, heads = np.array([0]), sequence_hash([t.hashes[k:k + 1] for k in range(len(t.hashes))])
-                yield pa.record_batch([pa.array([host] * len(first), pa.string()), pa.array([page] * len(first), pa.int64()),
-                                       pa.array(first.astype(np.int64)), pa.array(heads.view(np.int64))],
-                                      ["host", "page", "first", "head"])
-
-    entries = pages.select("host", "page", "blocks").mapInArrow(suffixes, "host string, page long, first long, head long")
-    repeated = (entries.groupBy("host", "head").agg(F.min("page").alias("a"), F.max("page").alias("b"))
-                .filter("a < b").select("host", "head"))
-    return (entries.join(repeated, ["host", "head"]).groupBy("page")
-            .agg(F.collect_set("first").alias("covered")))
-
-
-def unique_runs(blocks: list[str], covered: list[int] | None, tokens: int) -> str:
-    """The text without the tokens that repeated suffixes cover."""
-    gone = {k + i for k in covered or () for i in range(tokens)}
-    kept, place = [], 0
-    for block in blocks:
-        words = block.split(" ")
-        kept.append(" ".join(w for k, w in enumerate(words, place) if k not in gone))
-        place += len(words)
-    return "\n\n".join(filter(None, kept))
+
+def unique_runs(blocks: list[str], repeated: list[bool], tokens: int) -> str:
+    """The text without runs of repeated blocks that have at least ``tokens`` tokens."""
+    kept: list[str] = []
+    for again, run in groupby(zip(blocks, repeated), key=lambda pair: pair[1]):
+        run = [block for block, _ in run]
+        if not again or sum(block.count(" ") + 1 for block in run) < tokens:
+            kept += run
+    return "\n\n".join(kept)
 
 
 def main_texts(pages: DataFrame, tokens: int = REPEATED_TOKENS, id_col: str = "page_id") -> DataFrame:
@@ -219,10 +200,12 @@ def main_texts(pages: DataFrame, tokens: int = REPEATED_TOKENS, id_col: str = "p
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [unique_runs(b, c, tokens) for b, c in zip(*(x.to_pylist() for x in batch.columns[2:]))]
+            texts = [unique_runs(b, r, tokens) for b, r in zip(*(x.to_pylist() for x in batch.columns[2:]))]
             yield pa.record_batch([*batch.columns[:2], pa.array(texts, pa.string())], ["id", "url", "text"])
 
-    kept = (others.join(repeated_tokens(others, tokens), "page", "left").select("id", "url", "blocks", "covered")
+    kept = (others.join(repeated_blocks(others), "page", "left")
+            .select("id", "url", "blocks", F.transform("blocks", lambda b: F.coalesce(
+                F.array_contains("repeated", F.xxhash64(b)), F.lit(False))).alias("again"))
             .mapInArrow(rows, named.schema))
     return named.union(kept).select(F.col("id").alias(id_col), "url", "text",
                                     F.char_length("text").cast("long").alias("n_chars"))

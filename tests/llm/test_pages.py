@@ -58,3 +58,11 @@ def test_repeated_runs_of_a_host_go(spark):
     assert len(found) == 7 and all(len(t) == n for _, t, n in found)
     assert texts[7] == line and texts[8] == texts[9] == ""
     assert all("same thing" not in texts[k] and str(k) in texts[k] for k in range(3))
+
+
+def test_stored_twice_and_common_phrases_stay(spark):
+    # Made-up pages: one stored under two addresses, and others that share a phrase of eight words.
+    phrase = "at the end of the day it is"
+    html = ["<p>this page is stored under two addresses of a host</p>"] * 2 + [f"<p>{phrase} number {k}</p>" for k in range(3)]
+    pages = spark.createDataFrame([(k, f"http://a.com/{k}", h) for k, h in enumerate(html)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in main_texts(pages).collect()} == {k: h[3:-4] for k, h in enumerate(html)}
