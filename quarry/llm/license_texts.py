@@ -1,5 +1,7 @@
 """Known licence texts and notices, by SPDX identifier."""
 
+from importlib.resources import files
+
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT \
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL \
 THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF \
@@ -85,7 +87,15 @@ _PHRASES = ("Licensed under {}", "Released under {}", "Distributed under {}", "A
             "This work is licensed under {}", "This software is licensed under {}", "This file is licensed under {}",
             "License: {}", "SPDX-License-Identifier: {}")
 
+# Long licences are files named after their identifier.  Many copies leave out what follows the terms.
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+_FILES = [(f.name.removesuffix(".txt"), f.read_text("utf-8"))
+          for f in sorted(files("quarry.llm").joinpath("license_files").iterdir(), key=lambda f: f.name)]
+
 KNOWN_TEXTS = (
+    *_FILES,
+    *((license, text.split(_TERMS_END)[0] + end) for license, text in _FILES if _TERMS_END in text
+      for end in ("", _TERMS_END)),
     ("MIT", MIT),
     ("MIT", f"MIT License\n\n{MIT}"),
     ("MIT", f"The MIT License (MIT)\n\n{MIT}"),

@@ -1,3 +1,5 @@
+from importlib.resources import files
+
 from quarry.llm.license_texts import KNOWN_TEXTS, MIT
 from quarry.llm.licenses import known_digests, licensed
 from tests.llm.samples import SCHEMA, frame
@@ -17,3 +19,11 @@ def test_every_known_notice_is_found_as_a_line(spark):
     docs = frame(spark, [f"Some words.\n  {text}.\nMore words." for _, text in notices])
     found = {r["doc_id"]: r["notices"] for r in licensed(docs, known_digests(spark)).collect()}
     assert found == {k: [name] for k, (name, _) in enumerate(notices)}
+
+
+def test_long_licences_are_known_as_a_whole(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    texts = [files("quarry.llm").joinpath(f"license_files/{name}.txt").read_text("utf-8") for name in names]
+    texts.append(texts[0].split("APPENDIX")[0])
+    found = {r["doc_id"]: r["license"] for r in licensed(frame(spark, texts), known_digests(spark)).collect()}
+    assert found == dict(enumerate([*names, "Apache-2.0"]))
