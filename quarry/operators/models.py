@@ -16,10 +16,12 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.ranking import dense_index
 from quarry.session import cut_lineage
 
 
@@ -107,3 +109,29 @@ def rank_one_factors(rows: DataFrame, left: str, right: str, value: str, weight:
         v = solved(u, left, right, "u", "v")
         u = solved(v, right, left, "v", "u")
     return u, v
+
+
+def low_rank_scores(ratings: DataFrame, left: str, right: str, rating: str, out: str = "score", rank: int = 16,
+                    rounds: int = 10, ridge: float = 1e-3, rows_in_block: int = 200_000) -> DataFrame:
+    """``ratings`` with ``out``: the product of two vectors of length ``rank``, one of ``left`` and one of ``right``.
+
+    The vectors are fitted to all ratings by alternating least squares.  Both keys
+    get dense numbers first, since the solver takes integers only.  Its
+    number of blocks follows the number of keys, not the cluster.
+    """
+    numbered = ratings
+    for key in (left, right):
+        index = cut_lineage(dense_index(ratings.select(key).distinct(), [F.col(key)], f"_n_{key}"))
+        numbered = numbered.join(index, key)
+    numbered = cut_lineage(numbered.withColumns({f"_n_{key}": F.col(f"_n_{key}").cast("int") for key in (left, right)}))
+    last = numbered.agg(F.max(f"_n_{left}")).first()[0]
+    if last is None:
+        return ratings.withColumn(out, F.lit(0.0))
+    blocks = 10 + last // rows_in_block
+    model = ALS(userCol=f"_n_{left}", itemCol=f"_n_{right}", ratingCol=rating, rank=rank, maxIter=rounds, regParam=ridge,
+                numUserBlocks=blocks, numItemBlocks=blocks, seed=7).fit(numbered)
+    users = model.userFactors.select(F.col("id").alias(f"_n_{left}"), F.col("features").alias("_left_factors"))
+    items = model.itemFactors.select(F.col("id").alias(f"_n_{right}"), F.col("features").alias("_right_factors"))
+    product = F.aggregate(F.zip_with("_left_factors", "_right_factors", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
+    return (numbered.join(users, f"_n_{left}").join(items, f"_n_{right}").withColumn(out, product)
+            .select(*ratings.columns, out))

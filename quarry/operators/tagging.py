@@ -57,6 +57,11 @@ def top_k(rows: DataFrame, group: list[str], order: list[Column], k: int,
     return rows.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)
 
 
+def falling(column: str, digits: int = 9) -> Column:
+    """Descending order of a sum of doubles, in which sums that only differ by rounding are equal."""
+    return F.desc(F.round(column, digits))
+
+
 def tag_coverage(questions: DataFrame) -> DataFrame:
     """Per tag: uses, and questions whose raw title, body or either contains it literally."""
     q = training(questions).select("question_id", "title", "body",
@@ -189,12 +194,14 @@ def word_tag_association(questions: DataFrame, weights: DataFrame, k: int = 10)
 
     ``total`` is the word's weight summed over all tagged questions, taken
     before the tag explode; ``score`` rescales the kept weights to sum to 1.
+    Weights are compared rounded, since tags of the same questions have equal
+    sums but for the order of addition.
     """
     train_w = weights.join(training(questions).select("question_id"), "question_id", "left_semi")
     totals = train_w.groupBy("term").agg(F.sum("weight").alias("total"))
     edges = (train_w.join(question_tags(questions), "question_id")
              .groupBy("term", "tag").agg(F.sum("weight").alias("weight")))
-    best = top_k(edges, ["term"], [F.desc("weight"), F.asc("tag")], k)
+    best = top_k(edges, ["term"], [falling("weight"), F.asc("tag")], k)
     kept = Window.partitionBy("term")
     return (best.join(totals, "term")
             .select("term", "tag", "weight", "total",
@@ -245,7 +252,7 @@ def rank_band_sample(weights: DataFrame, low: int = 3, high: int = 3, min_terms:
     """Lowest, middle and highest ranked terms of each document by ascending weight."""
     w = Window.partitionBy("question_id")
     ranked = weights.withColumn(
-        "rank", (F.row_number().over(w.orderBy(F.asc("weight"), F.asc("term"))) - 1).cast("int")
+        "rank", (F.row_number().over(w.orderBy(F.asc(F.round("weight", 9)), F.asc("term"))) - 1).cast("int")
     ).withColumn("_n", F.count(F.lit(1)).over(w))
     r, n = F.col("rank"), F.col("_n")
     mid = F.floor(n / 2)

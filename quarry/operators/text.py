@@ -7,7 +7,7 @@ frequency of every term is a single grouped count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import STOP_WORDS, essay_tokens, split_tags, strip_html, word_tokens
@@ -81,6 +81,29 @@ def tfidf_log2(counts: DataFrame, n_docs: DataFrame, doc: str = "question_id") -
     return raw.select(doc, "term", (F.col("_raw") / norm).alias("weight"))
 
 
+def field_weights(tokens: DataFrame, vocab: DataFrame, n_docs: DataFrame) -> DataFrame:
+    """``(question_id, term, tfidf_both, tfidf_title, tfidf_body)`` for every vocabulary word of a question.
+
+    All three weights are ``count * log2(N / df)`` with the same df, that of
+    questions holding the term anywhere.  Counts and Euclidean norm are those of
+    the field, so a term that a field lacks has weight 0 there.
+    """
+    counts = (tokens.join(vocab.select(F.col("term").alias("token")), "token", "left_semi")
+              .groupBy("question_id", F.col("token").alias("term"))
+              .agg(F.count(F.lit(1)).alias("both"), F.count_if(F.col("field") == "title").alias("title"),
+                   F.count_if(F.col("field") == "body").alias("body")))
+    idf = (counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df")).crossJoin(F.broadcast(n_docs))
+           .select("term", F.log2(F.col("_N") / F.col("_df")).alias("_idf")))
+    question = Window.partitionBy("question_id")
+
+    def weight(field: str) -> Column:
+        raw = F.col(field) * F.col("_idf")
+        return F.coalesce(F.try_divide(raw, F.sqrt(F.sum(raw * raw).over(question))), F.lit(0.0))
+
+    return counts.join(idf, "term").select(
+        "question_id", "term", *(weight(field).alias(f"tfidf_{field}") for field in ("both", "title", "body")))
+
+
 def smooth_terms(docs: DataFrame, doc: str, text: str, min_df: int = 2, max_df_share: float = 0.95,
                  max_features: int = 5000) -> DataFrame:
     """Retained terms with their ``idf = ln((1 + N) / (1 + df)) + 1``.

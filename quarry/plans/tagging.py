@@ -290,7 +290,7 @@ tw AS (SELECT w.* FROM w JOIN questions q USING (question_id) WHERE q.tags IS NO
 tot AS (SELECT term, sum(weight) AS total FROM tw GROUP BY 1),
 e AS (SELECT tw.term, t.tag, sum(tw.weight) AS weight FROM tw JOIN ({_TAGS_SQL}) t
       USING (question_id) GROUP BY 1, 2),
-r AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY weight DESC, tag) AS rk FROM e)
+r AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY round(weight, 9) DESC, tag) AS rk FROM e)
 SELECT r.term, r.tag, r.weight, tot.total,
   r.weight / sum(r.weight) OVER (PARTITION BY r.term) AS score
 FROM r JOIN tot USING (term) WHERE rk <= 10
