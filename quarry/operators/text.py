@@ -81,18 +81,21 @@ def tfidf_log2(counts: DataFrame, n_docs: DataFrame, doc: str = "question_id") -
     return raw.select(doc, "term", (F.col("_raw") / norm).alias("weight"))
 
 
-def field_weights(tokens: DataFrame, vocab: DataFrame, n_docs: DataFrame) -> DataFrame:
+def field_weights(tokens: DataFrame, vocab: DataFrame, n_docs: DataFrame, learned: DataFrame | None = None) -> DataFrame:
     """``(question_id, term, tfidf_both, tfidf_title, tfidf_body)`` for every vocabulary word of a question.
 
     All three weights are ``count * log2(N / df)`` with the same df, that of
     questions holding the term anywhere.  Counts and Euclidean norm are those of
-    the field, so a term that a field lacks has weight 0 there.
+    the field, so a term that a field lacks has weight 0 there.  With ``learned``
+    (question ids) df and N are those of these questions alone, and terms that
+    none of them holds are left out.
     """
     counts = (tokens.join(vocab.select(F.col("term").alias("token")), "token", "left_semi")
               .groupBy("question_id", F.col("token").alias("term"))
               .agg(F.count(F.lit(1)).alias("both"), F.count_if(F.col("field") == "title").alias("title"),
                    F.count_if(F.col("field") == "body").alias("body")))
-    idf = (counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df")).crossJoin(F.broadcast(n_docs))
+    known = counts if learned is None else counts.join(learned, "question_id", "left_semi")
+    idf = (known.groupBy("term").agg(F.count(F.lit(1)).alias("_df")).crossJoin(F.broadcast(n_docs))
            .select("term", F.log2(F.col("_N") / F.col("_df")).alias("_idf")))
     question = Window.partitionBy("question_id")
 

@@ -19,13 +19,25 @@ from quarry.sources.tables import Tables
 
 
 class Corpus:
-    """Questions with their token table, vocabulary and TF-IDF, built lazily once."""
+    """Questions with their token table, vocabulary and TF-IDF, built lazily once.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``learned`` (question ids) the vocabulary and all frequencies come from
+    these questions alone, and every other question reads as untagged.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, learned: DataFrame | None = None):
         t = Tables(spark, data_dir)
         self.questions = t.questions.select("question_id", "title", "body", "tags")
+        self.learned = learned
+        if learned is not None:
+            known = learned.select("question_id", F.lit(True).alias("_known"))
+            self.questions = (self.questions.join(known, "question_id", "left")
+                              .select("question_id", "title", "body", F.when(F.col("_known"), F.col("tags")).alias("tags")))
         self.priors = t.tag_priors
-        self._tokens = self._vocab = self._tfidf = None
+        self._tokens = self._vocab = self._tfidf = self._weights = None
+
+    def _from_learned(self, rows: DataFrame) -> DataFrame:
+        return rows if self.learned is None else rows.join(self.learned, "question_id", "left_semi")
 
     @property
     def tokens(self) -> DataFrame:
@@ -38,11 +50,18 @@ class Corpus:
     @property
     def vocab(self) -> DataFrame:
         if self._vocab is None:
-            self._vocab = tx.vocabulary(self.questions, self.tokens)
+            self._vocab = tx.vocabulary(self._from_learned(self.questions), self._from_learned(self.tokens))
         return self._vocab
 
+    @property
+    def weights(self) -> DataFrame:
+        """Weights of each question's words in both fields together and in each, written once."""
+        if self._weights is None:
+            self._weights = cut_lineage(tx.field_weights(self.tokens, self.vocab, self.n_questions(), self.learned))
+        return self._weights
+
     def n_questions(self) -> DataFrame:
-        return self.questions.agg(F.count(F.lit(1)).alias("_N"))
+        return self._from_learned(self.questions).agg(F.count(F.lit(1)).alias("_N"))
 
     def counts(self, fields: tuple[str, ...] = ("title", "body")) -> DataFrame:
         return tx.bag_of_words(self.tokens, self.vocab, fields)
