@@ -3,10 +3,9 @@
 Every model here is a ``fit_predict(train, score, conditions, holidays)``
 function: ``train`` holds panel rows (with ``weekly_amount``), ``score`` the
 rows to forecast.  Training uses rows with a positive amount, weighted 5 in
-holiday weeks.  Features are the calendar parts, the holiday code, the
-store conditions of the week (NULL as 0), and three statistics fitted on the
-training rows only: the series median, the series' week-of-year profile and
-the department's week-of-year profile.
+holiday weeks.  Features are the calendar parts, the holiday code and the
+store conditions of the week (NULL as 0).  The weekly forecast itself also uses
+seasonal profiles, fitted on the training rows only.
 """
 
 from __future__ import annotations
@@ -24,11 +23,10 @@ from quarry.session import cut_lineage, scratch_path
 from quarry.sources.tables import Tables
 
 KEY = revenue.PANEL_KEY
-CALENDAR = ["week_year", "week_month", "month0", "week_a"]
+CALENDAR = ["week_year", "week_month", "month0", "week_a", "month_a", "season_a", "year_a"]
 HOLIDAYS = ["holiday_1", "holiday_2", "holiday_3", "holiday_4"]
 TARGET_STATS = ["series_median", "series_profile", "dept_profile"]
 WEEK_FEATURES = CALENDAR + HOLIDAYS + revenue.CONDITIONS
-FEATURES = WEEK_FEATURES + TARGET_STATS
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
@@ -89,20 +87,20 @@ def _prepare(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,
 
 def linear_fit_predict(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,
                        holidays: DataFrame) -> DataFrame:
-    """One weighted linear regression over all features."""
-    tr, sc = _prepare(train_panel, score, conditions, holidays)
+    """One weighted linear regression over calendar, holiday and condition features."""
+    tr, sc = (week_features(rows, conditions, holidays) for rows in (training_rows(train_panel), score))
     lr = LinearRegression(featuresCol="features", labelCol="weekly_amount", weightCol="weight",
                           regParam=1e-3, maxIter=100)
-    model = lr.fit(models.assemble(tr, FEATURES))
-    pred = model.transform(models.assemble(sc, FEATURES))
+    model = lr.fit(models.assemble(tr, WEEK_FEATURES))
+    pred = model.transform(models.assemble(sc, WEEK_FEATURES))
     return pred.select(*KEY, _finite("prediction").alias("weekly_sales"))
 
 
 def boosted_fit_predict(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,
                         holidays: DataFrame, max_iter: int = 60, depth: int = 6) -> DataFrame:
     """Weighted gradient-boosted trees with store and department as features."""
-    tr, sc = _prepare(train_panel, score, conditions, holidays)
-    feats = FEATURES + ["store_id", "dept_id"]
+    tr, sc = (week_features(rows, conditions, holidays) for rows in (training_rows(train_panel), score))
+    feats = WEEK_FEATURES + ["store_id", "dept_id"]
     gbt = GBTRegressor(featuresCol="features", labelCol="weekly_amount", weightCol="weight",
                        maxIter=max_iter, maxDepth=depth, stepSize=0.1, seed=7, maxBins=128)
     model = gbt.fit(models.assemble(tr, feats))
@@ -111,11 +109,14 @@ def boosted_fit_predict(train_panel: DataFrame, score: DataFrame, conditions: Da
 
 
 # Typical sizes of the store conditions, so that one ridge suits all features of a group's fit.
+CALENDAR_SCALE = {"week_year": 52.0, "week_month": 5.0, "month0": 12.0, "week_a": 150.0, "month_a": 35.0, "season_a": 12.0,
+                  "year_a": 3.0}
 CONDITION_SCALE = {"temperature": 100.0, "fuel_price": 5.0, "cpi": 200.0, "unemployment": 10.0,
                    **{m: 20000.0 for m in revenue.MARKDOWNS}}
-SHARED_FEATURES = ["dept_profile_scaled", "month_share", "week_month_share", *HOLIDAYS,
+SHARED_FEATURES = ["dept_profile_scaled", "month0_scaled", "week_month_scaled", *HOLIDAYS,
                    *(f"{c}_scaled" for c in revenue.CONDITIONS)]
 SERIES_FEATURES = ["series_profile_scaled", *SHARED_FEATURES]
+GROUP_FEATURES = [*HOLIDAYS, *(f"{c}_scaled" for c in (*CALENDAR, *revenue.CONDITIONS))]
 
 
 def group_design(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,
@@ -133,9 +134,8 @@ def group_design(train_panel: DataFrame, score: DataFrame, conditions: DataFrame
 
     def scaled(rows: DataFrame) -> DataFrame:
         return cut_lineage(rows.withColumns({
-            **{f"{c}_scaled": F.col(c) / size for c, size in CONDITION_SCALE.items()},
-            "series_profile_scaled": F.col("series_profile") / 10000, "dept_profile_scaled": F.col("dept_profile") / 10000,
-            "month_share": F.col("month0") / 12, "week_month_share": F.col("week_month") / 5}))
+            **{f"{c}_scaled": F.col(c) / size for c, size in (CALENDAR_SCALE | CONDITION_SCALE).items()},
+            "series_profile_scaled": F.col("series_profile") / 10000, "dept_profile_scaled": F.col("dept_profile") / 10000}))
 
     tr, sc = _prepare(train_panel, score, known, holidays)
     return scaled(tr), scaled(sc)
@@ -162,9 +162,18 @@ def grouped_forecast(tr: DataFrame, sc: DataFrame, group: list[str], features: l
 
 def per_group_fit_predict(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,
                           holidays: DataFrame, min_rows: int = 5) -> DataFrame:
-    """``grouped_forecast`` with one model per store department."""
+    """``grouped_forecast`` with one model per store department.
+
+    A series of few weeks can't tell a trend from chance, so forecasts stay within
+    the series' own range and half its width beyond.
+    """
     tr, sc = group_design(train_panel, score, conditions, holidays)
-    return grouped_forecast(tr, sc, revenue.SERIES, SERIES_FEATURES, min_rows)
+    out = grouped_forecast(tr, sc, revenue.SERIES, GROUP_FEATURES, min_rows)
+    width = (F.max("weekly_amount") - F.min("weekly_amount")) / 2
+    span = tr.groupBy(*revenue.SERIES).agg((F.min("weekly_amount") - width).alias("_low"), (F.max("weekly_amount") + width).alias("_high"))
+    inside = F.greatest(F.least("weekly_sales", "_high"), "_low")
+    return (out.join(span, revenue.SERIES, "left").withColumn("weekly_sales", F.when(F.col("trained"), inside).otherwise(0.0))
+            .drop("_low", "_high"))
 
 
 def factorization_fit_predict(train_panel: DataFrame, score: DataFrame, conditions: DataFrame,
@@ -273,7 +282,7 @@ def forecast_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
                          allowMissingColumns=True))
     d = design(rows, c, h, stats)
     return d.select(
-        *KEY, "split", "weekly_amount", "is_holiday", "holiday_code", *FEATURES,
+        *KEY, "split", "weekly_amount", "is_holiday", "holiday_code", *WEEK_FEATURES, *TARGET_STATS,
         (F.col("dept_id") * 2 + F.col("is_holiday").cast("int")).alias("dept_holiday"),
         (F.col("dept_id") * 53 + F.col("week_year")).alias("dept_week"),
         F.when(F.col("is_holiday"), 5).otherwise(1).alias("weight"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, Normalizer,
                                 OneHotEncoder, StringIndexer, VectorAssembler)
@@ -31,6 +32,10 @@ CUT = "2014-01-01"
 PRICE = ["total_price_excluding_optional_support", "total_price_including_optional_support",
          "students_reached", "fulfillment_labor_materials"]
 
+# Teachers and schools with more proposals than this have a code of their own.
+FREQUENT = 10
+CODES = ["teacher_freq_code", "school_freq_code"]
+
 
 def _join_blocks(base: DataFrame, blocks: list[DataFrame]) -> DataFrame:
     return reduce(lambda acc, b: acc.join(b, "proposal_id", "left"), blocks, base)
@@ -47,9 +52,9 @@ def feature_blocks(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
                                      "grade_code": ("grade_level", prop.GRADE_LEVELS)}) \
         .select("proposal_id", "poverty_code", "grade_code")
     dates = prop.posting_date_parts(p)
-    freq_t = encode.frequency_index(p.select("proposal_id", "teacher_acctid"), "teacher_acctid",
+    freq_t = encode.frequency_index(p.select("proposal_id", "teacher_acctid"), "teacher_acctid", FREQUENT,
                                     out="teacher_freq_code").drop("teacher_acctid")
-    freq_s = encode.frequency_index(p.select("proposal_id", "schoolid"), "schoolid",
+    freq_s = encode.frequency_index(p.select("proposal_id", "schoolid"), "schoolid", FREQUENT,
                                     out="school_freq_code").drop("schoolid")
     rollup = prop.child_rollup(p, t.proposal_resources)
     lengths = prop.text_lengths(p, t.proposal_essays)
@@ -79,8 +84,7 @@ def block_columns(blocks: dict[str, DataFrame]) -> dict[str, list[str]]:
     return {k: [c for c in v.columns if c != "proposal_id"] for k, v in blocks.items()}
 
 
-# The encoded blocks, plus essay lengths and price, which carry most of the signal.
-LOGISTIC_BLOCKS = ["ordinal", "dates", "frequency", "rollup", "flags", "lengths", "price"]
+LOGISTIC_BLOCKS = ["ordinal", "dates", "frequency", "rollup", "flags"]
 BOOSTED_BLOCKS = ["history", "activity", "rollup", "lengths", "ordinal", "price"]
 
 
@@ -101,7 +105,10 @@ def is_train(cut: str = CUT):
 
 def fit_and_score(table: DataFrame, features: list[str], estimator, train_rows=None,
                   score_rows=None) -> DataFrame:
-    """Fit ``estimator`` on the training rows and return ``(proposal_id, score)`` of scored rows."""
+    """Fit ``estimator`` on the training rows and return ``(proposal_id, score)`` of scored rows.
+
+    The estimator sees the assembled ``features`` and the table's own columns.
+    """
     train = table.filter(train_rows if train_rows is not None else is_train())
     scored = table if score_rows is None else table.filter(score_rows)
     assembled = models.assemble(train, features)
@@ -110,9 +117,13 @@ def fit_and_score(table: DataFrame, features: list[str], estimator, train_rows=N
     return pred.select("proposal_id", models.positive_probability(pred).alias("score"))
 
 
-def logistic_estimator(reg: float = 0.01) -> LogisticRegression:
-    return LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                              maxIter=100, standardization=True)
+def logistic_estimator(reg: float = 0.05) -> Pipeline:
+    """Logistic regression in which every frequent teacher and school has a weight of its own."""
+    own = [f"{c}_own" for c in CODES]
+    return Pipeline(stages=[
+        OneHotEncoder(inputCols=CODES, outputCols=own, handleInvalid="keep"),
+        VectorAssembler(inputCols=["features", *own], outputCol="encoded"),
+        LogisticRegression(featuresCol="encoded", labelCol="label", regParam=reg, maxIter=100, standardization=True)])
 
 
 def boosted_estimator(rounds: int = 50) -> GBTClassifier:

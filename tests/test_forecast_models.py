@@ -66,6 +66,19 @@ def test_per_group_models_report_training_error(spark, sf01):
     rows = out.collect()
     assert all(r.weekly_sales == 0.0 for r in rows if not r.trained)
     assert all(r.train_wmae is not None and r.train_wmae >= 0 for r in rows if r.trained)
+    span = {(r[0], r[1]): r[2:] for r in panel(spark, sf01).filter("weekly_amount > 0").groupBy("store_id", "dept_id")
+            .agg(F.min("weekly_amount"), F.max("weekly_amount")).collect()}
+    for r in rows:
+        if r.trained:
+            low, high = span[r.store_id, r.dept_id]
+            assert low - (high - low) <= r.weekly_sales <= high + (high - low)
+
+
+def test_forecasts_use_no_statistics_of_the_amounts(holdout):
+    train, _, score, c, h = holdout
+    names = set(fm.week_features(score, c, h).columns)
+    assert set(fm.WEEK_FEATURES) <= names and not names & set(fm.TARGET_STATS)
+    assert {f"{n}_scaled" for n in fm.CALENDAR} <= set(fm.GROUP_FEATURES)
 
 
 def test_grouped_least_squares_recovers_planted_lines(spark):
