@@ -24,7 +24,7 @@ from quarry.operators import proposals as prop
 from quarry.operators.metrics import roc_auc
 from quarry.functions.text import essay_tokens
 from quarry.operators import text as text_ops
-from quarry.plans.propensity import labeled_proposals
+from quarry.plans.propensity import HISTORY_CATEGORIES, labeled_proposals, outcome_history_table
 from quarry.session import cut_lineage, scratch_path
 from quarry.sources.tables import Tables
 
@@ -353,27 +353,28 @@ def score_proposal_excitement(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+# Start dates of the outcome history in the design table, and what their columns are called.
+DESIGN_STARTS = {None: "", "2012-01-01": "_2012"}
+
+
+def history_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier-day rates of every outcome and counts for every category, a column each, from one pass."""
+    outcomes = prop.OUTCOME_FLAGS + prop.OUTCOME_NUMBERS
+    found = cut_lineage(outcome_history_table(spark, data_dir, list(DESIGN_STARTS)))
+    groups = [f"{category}{start}" for category in HISTORY_CATEGORIES for start in DESIGN_STARTS.values()]
+    rates = [f"{group}_{outcome}_rate" for group in groups for outcome in outcomes]
+    return found.select("proposal_id", *(F.col("rates")[k].alias(name) for k, name in enumerate(rates)),
+                        *(F.col("counts")[k].alias(f"{group}_cnt") for k, group in enumerate(groups)))
+
+
 def proposal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full design table: history, encodings, rollups and text features, by (date, id).
+    """The full design table: history of all outcomes, encodings, rollups and text features, by (date, id).
 
-    History features cover several categories with the rate, daily-mean and
-    activity windows; every block is a per-proposal table joined on the id.
+    Every block is a per-proposal table joined on the id.  The history of all
+    categories is computed together and joined back once.
     """
     t = Tables(spark, data_dir)
-    blocks = feature_blocks(spark, data_dir)
     labeled = prop.with_label(t.proposals, t.proposal_outcomes)
-    extra = []
-    for c in ("teacher_acctid", "schoolid", "school_city", "school_state", "school_district",
-              "primary_focus_subject", "resource_type", "poverty_level"):
-        rows = labeled.select("proposal_id", "date_posted", c, "label")
-        a = history.expanding_target_rate(rows, c, "date_posted", "label", f"{c}_w1_rate",
-                                          f"{c}_w1_cnt")
-        b = history.expanding_daily_mean(a, c, "date_posted", "label", f"{c}_w4_mean",
-                                         f"{c}_w4_days")
-        e = history.trailing_days_rate(b, c, "date_posted", "label", 30, 0, f"{c}_w11_rate",
-                                       f"{c}_w11_cnt")
-        f = history.activity_trailing_days(e, c, "date_posted", prefix=f"{c}_n_")
-        extra.append(f.drop(c, "date_posted", "label"))
     te = encode.target_mean_encode(labeled.select("proposal_id", "school_city", "label"),
                                    "school_city", "label").select(
         "proposal_id", F.col("value").alias("school_city_mean"))
@@ -383,13 +384,10 @@ def proposal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     bins = encode.zscore_bins(t.proposals.select("proposal_id", *PRICE[:3]), PRICE[:3]) \
         .drop(*PRICE[:3])
     base = labeled.select("proposal_id", "date_posted", "label")
-    parts = list(blocks.values()) + extra + [te, idx, bins]
-    table = base
-    for i, part in enumerate(parts):
-        table = table.join(part, "proposal_id", "left")
-        if i % 6 == 5:
-            table = cut_lineage(table)
-    return table.orderBy("date_posted", "proposal_id")
+    # The block of teacher and school history is part of the wide one.
+    blocks = [block for name, block in feature_blocks(spark, data_dir).items() if name != "history"]
+    narrow = cut_lineage(_join_blocks(base, [*blocks, te, idx, bins]))
+    return narrow.join(history_columns(spark, data_dir), "proposal_id", "left").orderBy("date_posted", "proposal_id")
 
 
 def feature_table_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.metrics import roc_auc
 from quarry.plans import propensity_models as pm
-from quarry.plans.propensity import labeled_proposals
+from quarry.plans.propensity import expanding_target_rate, labeled_proposals
 from tests.conftest import data_root
 
 def holdout_rows():
@@ -83,3 +83,14 @@ def test_feature_table_export_round_trip(spark, odd):
     by_id = {r.proposal_id: r for r in want}
     for r in got:
         assert r.asDict() == pytest.approx(by_id[r.proposal_id].asDict(), nan_ok=True)
+
+
+def test_design_table_holds_the_history_of_every_category(spark, sf01):
+    table = pm.proposal_feature_table(spark, sf01)
+    assert len(table.columns) > 400 and table.count() == 1000
+    names = {"teacher_acctid": ("teacher_acctid_is_exciting_rate", "teacher_acctid_cnt"),
+             "school_state": ("school_state_is_exciting_rate", "school_state_cnt")}
+    for category, (rate, count) in names.items():
+        want = expanding_target_rate(spark, sf01, category)
+        both = table.select("proposal_id", rate, count).join(want, "proposal_id")
+        assert both.filter((F.abs(F.col(rate) - F.col("rate")) > 1e-9) | (F.col(count) != F.col("cnt"))).isEmpty()
