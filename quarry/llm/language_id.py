@@ -25,6 +25,7 @@ from quarry.sources.tables import read_table
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 1000
+PLACES = 1 << 50
 PIECE_BYTES = 2048
 LEVEL = 3
 SHORTEST_MATCH = 3
@@ -51,23 +52,25 @@ def letters_only(texts: pa.Array) -> Iterator[bytes]:
 def sample_dictionaries(labelled: DataFrame, lang: str = "lang", text: str = "text") -> dict[str, bytes]:
     """Bytes of sample texts for every language of ``labelled``, as many for each, commonest language first.
 
-    At most ``SAMPLE_TEXTS`` texts of a language are read, chosen by their hash.
-    They are cut to ``SAMPLE_CHARS`` characters from their first letter on, so
+    At most ``SAMPLE_TEXTS`` different texts of a language are read, chosen by
+    their hash, so a text that is repeated often counts once.  They are cut to ``SAMPLE_CHARS`` characters from their first letter on, so
     that a few long ones don't fill the dictionary.  Texts without letters are
     left out.  The sample of a language with less text than others is repeated.
     """
     rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     sample = F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{SAMPLE_CHARS - 1}}}", 0)
-    counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
-    if not counts:
+    found = rows.groupBy(lang).agg(F.count(F.lit(1)), F.approx_count_distinct(F.xxhash64(text))).collect()
+    if not found:
         return {}
-    share = {name: min(1.0, 2 * SAMPLE_TEXTS / n) for name, n in counts.items()}
+    counts = {r[0]: r[1] for r in found}
+    # With fewer texts than are wanted all are taken, however the estimate errs.
+    share = {r[0]: 1.0 if r[2] < 4 * SAMPLE_TEXTS else 2 * SAMPLE_TEXTS / r[2] for r in found}
     limits = F.create_map(*(F.lit(x) for pair in share.items() for x in pair))
-    place = F.pmod(F.xxhash64(text), F.lit(1_000_003))
-    chosen = (rows.filter(place < limits[F.col(lang)] * 1_000_003)
+    place = F.pmod(F.xxhash64(text), F.lit(PLACES))
+    chosen = (rows.filter(place < limits[F.col(lang)] * PLACES)
               .select(F.col(lang).alias("lang"), sample.alias("text"), place.alias("place"))
               .distinct())
-    # The rows of a language number about twice SAMPLE_TEXTS by now.
+    # The rows of a language number at most about four times SAMPLE_TEXTS by now.
     kept = (chosen.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("rows"))
             .select("lang", F.slice("rows", 1, SAMPLE_TEXTS)["text"].alias("texts")).collect())
     joined = {r["lang"]: b" ".join(letters_only(pa.array(r["texts"]))) for r in kept}

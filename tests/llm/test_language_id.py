@@ -3,6 +3,7 @@ import random
 from quarry.llm.language_id import UNDETERMINED, identified, letters_only, sample_dictionaries
 from tests.llm.samples import SCHEMA, frame, prose
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 # Two made-up languages.
 SYLLABLES = {"aa": "the ing ough ly er tion", "bb": "eau oux elle que ment oi"}
@@ -33,6 +34,14 @@ def test_rare_labels_leave_other_languages_their_samples(spark):
     assert identified(held_out, learned).filter("lang = lang_pred and accepted").count() == 80
 
 
+def test_few_texts_that_are_often_repeated_make_a_dictionary(spark):
+    few = frame(spark, texts("bb", 9, 5), "bb").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4000)))).drop("copy")
+    learned = sample_dictionaries(few.union(frame(spark, texts("aa", 2, 300), "aa")))
+    assert list(learned) == ["bb", "aa"]
+    rows = identified(frame(spark, texts("bb", 4, 40), "bb"), learned)
+    assert rows.filter("lang_pred = 'bb' and accepted").count() == 40
+
+
 def test_texts_without_letters_are_undetermined(spark):
     learned = sample_dictionaries(frame(spark, texts("aa", 1, 9), "aa"))
     rows = identified(frame(spark, [None, "", "12 -- 3", "€ 5", "é"]), learned).collect()
