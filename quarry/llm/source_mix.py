@@ -22,7 +22,7 @@ MOST_COPIES = 3
 NEWTON_STEPS = 60
 # Changes to an octave's share of extra copies that are tried, in both directions.
 SHIFTS = (0.0, *(sign / (1 << k) for k in range(11) for sign in (1, -1)))
-# In a cell of more equally long documents, copies go by hash and not by rank.
+# Equally long documents of a source are ranked in parts of about so many.
 RANKED_ROWS = 1000
 
 
@@ -111,22 +111,39 @@ def copies_per_size(sizes: DataFrame, rates: DataFrame, most: int = MOST_COPIES)
         extra(F.col("shift")).alias("extra"), "source_size", "target")
 
 
+def ranked(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``rank``: the place from 1 among the ``n`` rows of the same source and size, by hash.
+
+    A large group is cut into parts by ranges of its hashes.  Ranks within a
+    part are added to the number of rows in earlier parts, so no task holds a whole group.
+    """
+    parts = F.ceil(F.col("n") / RANKED_ROWS)
+    rows = rows.withColumn("_part", F.floor(F.pmod("mark", F.lit(1 << 30)) * parts / (1 << 30)))
+    earlier = Window.partitionBy("_s", "_z").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.filter(F.col("n") > RANKED_ROWS)
+              .groupBy(F.col("source").alias("_s"), F.col("size").alias("_z"), F.col("_part").alias("_p"))
+              .agg(F.count(F.lit(1)).alias("_in_part"))
+              .select("_s", "_z", "_p", F.coalesce(F.sum("_in_part").over(earlier), F.lit(0)).alias("_before")))
+    same = F.col("source").eqNullSafe(F.col("_s")) & (F.col("size") == F.col("_z")) & (F.col("_part") == F.col("_p"))
+    place = F.row_number().over(Window.partitionBy("source", "size", "_part").orderBy("mark", "doc_id"))
+    return (rows.withColumn("_place", place).join(before, same, "left")
+            .withColumn("rank", F.col("_place") + F.coalesce("_before", F.lit(0)))
+            .drop("_part", "_place", "_s", "_z", "_p", "_before"))
+
+
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """``docs`` (``doc_id``, ``source``, ``size``, ``mark``) with ``source_size``, ``target`` and ``copies``.
 
     ``mark`` is a hash that tells documents apart.  No document gets more than
     ``most`` copies.  A source without words has target 0.  Equal rows can't be
-    told apart; as a group they get the same copies in every run.
+    told apart; as a group they get the same number of copies in every run.
     """
     sizes = cut_lineage(docs.select("source", "size"))
     cells = copies_per_size(sizes, balanced_rates(source_targets(sizes, weights, most), most), most)
     rows = docs.join(cells, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
-    large = F.col("n") > RANKED_ROWS
-    rank = F.row_number().over(Window.partitionBy("source", "size", F.when(large, F.col("mark"))).orderBy("mark", "doc_id"))
-    place = F.pmod("mark", F.lit(1 << 30)) / (1 << 30)
-    more = F.when(large, place * F.col("n") < F.col("extra")).otherwise(rank <= F.col("extra"))
-    return (rows.withColumn("copies", (F.col("whole") + more.cast("long")).cast("long"))
-            .drop("_source", "_size", "n", "whole", "extra"))
+    more = F.col("rank") <= F.col("extra")
+    return (ranked(rows).withColumn("copies", (F.col("whole") + more.cast("long")).cast("long"))
+            .drop("_source", "_size", "n", "whole", "extra", "rank"))
 
 
 def repeated(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from quarry.llm.source_mix import mixed, repeated, source_targets, word_count
+from quarry.llm.source_mix import mixed, ranked, repeated, source_targets, word_count
 from pyspark.sql import functions as F
 from tests.llm.samples import SCHEMA, prose, words_of
 
@@ -58,3 +58,12 @@ def test_short_documents_make_up_for_a_long_one(spark):
         off = mixed(sized, weights).groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
         for row in off.collect():
             assert row["taken"] == pytest.approx(row["target"], abs=30)
+
+
+def test_large_groups_are_ranked_exactly(spark):
+    sizes = [("a", 7)] * 5200 + [("a", 8)] * 40 + [(None, 7)] * 1300
+    rows = spark.createDataFrame([(k, s, n, sizes.count((s, n))) for k, (s, n) in enumerate(sizes)], "doc_id long, source string, size long, n long")
+    got = ranked(rows.withColumn("mark", F.xxhash64("doc_id"))).select("source", "size", "rank", "mark").collect()
+    for key in set(sizes):
+        own = sorted((r["rank"], r["mark"] % (1 << 30)) for r in got if (r["source"], r["size"]) == key)
+        assert [rank for rank, _ in own] == list(range(1, sizes.count(key) + 1))
