@@ -2,8 +2,10 @@
 
 Markup decides where a page names its main part (``article`` or ``main``) and
 its furniture (menus, footers, adverts, forms and so on).  For pages that name
-no main part, a host's repeated text decides: runs of whole blocks that stand on
-pages with different texts too, and are long enough, are boilerplate.
+no main part, a host's repeated text decides: runs of whole blocks that also stand
+on pages about something else, and are long enough, are boilerplate.  Pages with the
+same longest block are about the same thing, so a story that is stored twice with
+different footers stays on both pages.
 """
 
 from __future__ import annotations
@@ -19,10 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.url_filter import host_and_path
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 # Runs of repeated blocks with at least so many tokens are boilerplate.
 REPEATED_TOKENS = 6
+# A block on more than so many pages and on half of its host's can't tell what a page is about.
+STORED_COPIES = 3
 
 MAIN = frozenset("article main".split())
 FURNITURE = frozenset(
@@ -170,10 +175,16 @@ def page_blocks(pages: DataFrame, id_col: str) -> DataFrame:
 
 
 def repeated_blocks(pages: DataFrame) -> DataFrame:
-    """``(page, repeated)``: hashes of the blocks that another text of the host has too."""
-    entries = pages.select("host", "page", F.explode(F.transform("blocks", lambda b: F.xxhash64(b))).alias("block")).distinct()
-    repeated = (entries.groupBy("host", "block").agg(F.min("page").alias("a"), F.max("page").alias("b"))
-                .filter("a < b").select("host", "block"))
+    """``(page, repeated)``: hashes of the blocks that pages of the host about something else have too."""
+    blocks = F.explode(F.transform("blocks", lambda b: F.struct(F.xxhash64(b).alias("block"), F.char_length(b).alias("length"))))
+    entries = cut_lineage(pages.select("host", "page", blocks.alias("b")).select("host", "page", "b.*").distinct())
+    sizes = entries.groupBy("host").agg(F.count_distinct("page").alias("pages"))
+    spread = entries.groupBy("host", "block").agg(F.count(F.lit(1)).alias("held_by")).filter("held_by > 1")
+    common = (F.col("held_by") > STORED_COPIES) & (2 * F.col("held_by") > F.col("pages"))
+    longest = F.max(F.struct(~F.coalesce(common, F.lit(False)), "length", "block"))["block"]
+    topics = entries.join(spread, ["host", "block"], "left").join(sizes, "host").groupBy("page").agg(longest.alias("topic"))
+    repeated = (entries.join(spread, ["host", "block"]).join(topics, "page").groupBy("host", "block")
+                .agg(F.min("topic").alias("a"), F.max("topic").alias("b")).filter("a < b").select("host", "block"))
     return entries.join(repeated, ["host", "block"]).groupBy("page").agg(F.collect_set("block").alias("repeated"))
 
 

@@ -66,3 +66,15 @@ def test_stored_twice_and_common_phrases_stay(spark):
     html = ["<p>this page is stored under two addresses of a host</p>"] * 2 + [f"<p>{phrase} number {k}</p>" for k in range(3)]
     pages = spark.createDataFrame([(k, f"http://a.com/{k}", h) for k, h in enumerate(html)], "page_id long, url string, html string")
     assert {r["page_id"]: r["text"] for r in main_texts(pages).collect()} == {k: h[3:-4] for k, h in enumerate(html)}
+
+
+def test_one_story_with_two_footers_stays(spark):
+    # Made-up pages: a story stored twice, and others of the host that share a long notice.
+    story = [f"paragraph {k} of the story tells what happened on that day" * (k + 1) for k in range(3)]
+    notice = "this notice is longer than most of the articles that stand beside it on all pages of the host " * 3
+    bodies = [[*story, "first footer"], [*story, "another last line"], *([f"only page {k} says this in a few words"] for k in range(6))]
+    rows = [(k, f"http://a.com/{k}", "".join(f"<p>{b}</p>" for b in [notice, *blocks])) for k, blocks in enumerate(bodies)]
+    rows += [(20 + k, "http://two.com/", "".join(f"<p>{b}</p>" for b in [*story, f"footer {k}"])) for k in range(2)]
+    found = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: "\n\n".join(blocks) for k, blocks in enumerate(bodies)} | {
+        20 + k: "\n\n".join([*story, f"footer {k}"]) for k in range(2)}
