@@ -1,7 +1,7 @@
 """Sparse design rows: proposals and revenue panel rows laid out as sparse entries.
 
 The layout is fitted on the rows it is applied to (offsets from one
-aggregate); models consume the entries through :func:`to_vector`.
+aggregate).
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from quarry.functions import calendar as cal
 from quarry.operators import encode
 from quarry.operators import proposals as prop
 from quarry.operators import sparse
-from quarry.operators.vectors import _sparse
 from quarry.plans.forecast import panel
 from quarry.sources.tables import Tables
 
@@ -22,11 +21,6 @@ PROPOSAL_CATEGORICAL = ["state_code", "poverty_code", "grade_code", "resource_co
                         "focus_area_code"]
 
 
-def to_vector(entries: str | F.Column, width: int) -> F.Column:
-    """An MLlib sparse vector of the given width from an entries column."""
-    return _sparse(F.lit(width), entries)
-
-
 def proposal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per proposal: log prices, category codes and a map of its true flags."""
     p = Tables(spark, data_dir).proposals
