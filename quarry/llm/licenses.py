@@ -1,6 +1,6 @@
 """Licences that a text is, or that its lines name, found by the digest of their canonical form.
 
-The canonical form has lower case, no punctuation, no copyright lines and one
+The canonical form has lower case, no punctuation, no copyright statements and one
 spelling for equivalent words.  A document's digest and those of its lines are
 looked up among the digests of known licence texts and notices; nothing is
 compared letter by letter.
@@ -30,12 +30,16 @@ EQUIVALENT = {
     "v2": "version 2",
     "v3": "version 3",
 }
-COPYRIGHT_LINE = r"(?im)^[\s*#/;-]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
+# A copyright statement at the start of a line, up to the line's end or the licence's first words.  Lines on which a
+# licence itself goes on with "copyright notice", "copyright holders" and so on are none.
+COPYRIGHT_STATEMENT = (
+    r"(?im)^[\s*#/;-]*(?:copyright\b(?!\s+(?:notice|holder|owner|law|licen[cs]e|statement|interest|treaty|act|right|and|or|in|to|on|for"
+    r"|is)[a-z]*\b)|\(c\)|©|all rights reserved)[^\n]*?(?=$|\b(?:permission (?:is|to)|redistribution and|licensed under)\b)")
 
 
 def canonical(text: Column) -> Column:
-    """Words of ``text`` in one spelling, without copyright lines."""
-    words = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " ")
+    """Words of ``text`` in one spelling, without copyright statements."""
+    words = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_STATEMENT, " "), r"[^\p{L}\p{N}]+", " ")
     words = F.concat(F.lit(" "), F.trim(F.lower(words)), F.lit(" "))
     for variant, spelling in EQUIVALENT.items():
         words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {spelling} "))
@@ -53,7 +57,7 @@ def licensed(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col
     """``(id, digest, license, notices)`` for every row of ``docs``.
 
     ``license`` is the licence that the entire text is, ``notices`` are those
-    that single lines state, sorted.  Null texts have a null digest; neither they nor
+    that single lines state, sorted.  Repeated rows each have their own result.  Null texts have a null digest; neither they nor
     texts without letters and digits match anything.
     """
     text = F.col(text_col)

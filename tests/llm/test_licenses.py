@@ -27,3 +27,21 @@ def test_long_licences_are_known_as_a_whole(spark):
     texts.append(texts[0].split("APPENDIX")[0])
     found = {r["doc_id"]: r["license"] for r in licensed(frame(spark, texts), known_digests(spark)).collect()}
     assert found == dict(enumerate([*names, "Apache-2.0"]))
+
+
+def test_any_line_breaks_and_statements_in_front(spark):
+    whole = {name: text for name, text in KNOWN_TEXTS if len(text) > 500 and not text.lstrip().lower().startswith("copyright")}
+    short = {name: text for name, text in whole.items() if len(text) < 3000}
+    assert {"MIT", "ISC", "BSD-3-Clause"} <= set(short)
+    texts, names = [], []
+    for name, text in short.items():
+        words = text.split()
+        breaks = [k for k, w in enumerate(words) if w.lower() == "copyright"]
+        wrapped = " ".join("\n" + w if k in breaks else w for k, w in enumerate(words))
+        one_line = f"Copyright (c) 2020, 2021 Some Body. {' '.join(words)}"
+        for changed in (wrapped, *([one_line] if words[0] in ("Permission", "Redistribution") else [])):
+            texts.append(changed)
+            names.append(name)
+    docs = frame(spark, texts)
+    found = licensed(docs.union(docs), known_digests(spark)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == sorted(list(enumerate(names)) * 2)
