@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.license_texts import KNOWN_TEXTS
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 # Spellings that count as the same.
@@ -62,12 +63,13 @@ def licensed(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col
     """
     text = F.col(text_col)
     whole = canonical(text)
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
-                       F.when(whole != "", F.sha2(whole, 256)).alias("digest"),
-                       F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.sha2(canonical(line), 256)))
-                       .alias("lines"))
+    # The known digests are few, whatever the documents hold; other lines are left behind at once.
+    few = F.lit([r["digest"] for r in known.select("digest").collect()])
+    lines = F.transform(F.split(text, "\n"), lambda line: F.sha2(canonical(line), 256))
+    rows = cut_lineage(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
+                                   F.when(whole != "", F.sha2(whole, 256)).alias("digest"),
+                                   F.array_intersect(lines, few).alias("lines")))
     lines = rows.select("id", "text_key", F.explode("lines").alias("digest"))
-    # The known digests are few, whatever the documents hold; so no line has to be moved.
     notices = (lines.join(F.broadcast(known), "digest").groupBy("id", "text_key")
                .agg(F.sort_array(F.collect_set("license")).alias("notices")))
     notices = notices.select(F.col("id").alias("n_id"), F.col("text_key").alias("n_key"), "notices")
