@@ -1,12 +1,15 @@
 """Mixing sources to target weights by entropy balancing.
 
-Every source is to supply a given number of words.  Among all document rates
-that do so, the ones closest to taking each document once, in relative entropy
-over words, are exponentials of the constraints' multipliers.  Newton steps on
-the convex dual find the multipliers; they need one sum per source, so the
-documents are read once.  Rates become whole copies: fractional copies are handed
-out evenly along the documents' order by size, the longest documents first, and
-shorter ones make up for what whole copies of long ones miss.
+Every source is to supply a given number of words, and documents of about the
+length that the whole corpus has, so that a source of snippets doesn't shorten
+the mix.  A document may be taken up to ``most`` times.  Among all mixes that keep
+the constraints, the one closest in relative entropy to taking each document
+once tilts the odds of every copy by an exponential of the constraints' multipliers.
+Newton steps on the convex dual find the multipliers of all sources side by
+side, from one sum for each source and octave of length.  Rates become whole
+copies: fractional copies are handed out evenly along the documents' order by size,
+the longest documents first, and shorter ones make up for what whole copies of
+long ones miss.
 """
 
 from __future__ import annotations
@@ -14,12 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.pseudonyms import bound
 from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-NEWTON_STEPS = 60
+# How much of the way each source's mean octave of length moves to the corpus's.
+LENGTH_PULL = 0.5
+# Price of the length multiplier: it stays finite where a source has no documents of the length asked for.
+RIDGE = 0.01
+NEWTON_STEPS = 40
 # Changes to an octave's share of extra copies that are tried, in both directions.
 SHIFTS = (0.0, *(sign / (1 << k) for k in range(11) for sign in (1, -1)))
 # Equally long documents of a source are ranked in parts of about so many.
@@ -57,12 +65,59 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
         .alias("target"))
 
 
-def balanced_rates(targets: DataFrame, most: int = MOST_COPIES) -> DataFrame:
-    """``targets`` with ``rate``, the exponential of the source's multiplier."""
-    share = F.col("target") / F.greatest("source_size", F.lit(1))
-    step = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0),
-                       lambda multiplier, _: multiplier - 1 + share * F.exp(-multiplier))
-    return targets.withColumn("rate", F.least(F.round(F.exp(step), 9), F.lit(float(most))))
+def octave(size: Column) -> Column:
+    """Sizes of one octave are less than twice as long as one another."""
+    return F.length(F.bin(size))
+
+
+def balanced_rates(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES, pull: float = LENGTH_PULL) -> DataFrame:
+    """``targets`` for each octave of each source, with the ``rate`` at which its documents are taken.
+
+    With ``x`` the octave less the source's mean, rates are ``most / (1 + exp(-level - tilt * x))``.
+    Sources at their limit have rate ``most``, those without a target rate 0.
+    """
+    cells = sizes.groupBy("source", octave(F.col("size")).alias("octave")).agg(F.sum("size").cast("double").alias("words"))
+    whole = Window.partitionBy()
+    sources = cells.groupBy(F.col("source").alias("rated")).agg(
+        F.sum("words").alias("all"), F.sum(F.col("words") * F.col("octave")).alias("moment"),
+        F.sort_array(F.collect_list(F.struct("octave", "words"))).alias("octaves"))
+    own = F.col("moment") / F.greatest("all", F.lit(1))
+    away = F.sum("moment").over(whole) / F.greatest(F.sum("all").over(whole), F.lit(1)) - own
+    sources = sources.select("rated", (away * pull).alias("lean"), F.transform("octaves", lambda o: F.struct(
+        o["octave"].alias("octave"), (o["octave"] - own).alias("x"),
+        (o["words"] / F.greatest("all", F.lit(1))).alias("part"))).alias("octaves"))
+    rows = targets.join(sources, F.col("source").eqNullSafe(F.col("rated"))).withColumn(
+        "share", F.col("target") / (F.greatest("source_size", F.lit(1)) * most))
+
+    def chance(at: Column, x: Column) -> Column:
+        return 1 / (1 + F.exp(-at["level"] - at["tilt"] * x))
+
+    def sums(at: Column) -> Column:
+        """Gradient and Hessian of the dual, without the constants."""
+        def add(total: Column, o: Column) -> Column:
+            bend = o["part"] * o["p"] * (1 - o["p"])
+            terms = {"g": o["part"] * o["p"], "gx": o["part"] * o["p"] * o["x"], "h": bend, "hx": bend * o["x"],
+                     "hxx": bend * o["x"] * o["x"]}
+            return F.struct(*((total[name] + term).alias(name) for name, term in terms.items()))
+
+        found = F.transform("octaves", lambda o: F.struct(o["part"], o["x"], chance(at, o["x"]).alias("p")))
+        return F.aggregate(found, F.struct(*(F.lit(0.0).alias(name) for name in ("g", "gx", "h", "hx", "hxx"))), add)
+
+    def step(at: Column, total: Column) -> Column:
+        g, gx = total["g"] - F.col("share"), total["gx"] - F.col("share") * F.col("lean") + RIDGE * at["tilt"]
+        h, hx, hxx = total["h"], total["hx"], total["hxx"] + RIDGE
+        size = h * hxx - hx * hx
+        moves = F.struct(((hxx * g - hx * gx) / size).alias("level"), ((h * gx - hx * g) / size).alias("tilt"))
+        return bound(moves, lambda m: bound(F.greatest(F.abs(m["level"]), F.abs(m["tilt"]), F.lit(1.0)), lambda most_moved: F.struct(
+            (at["level"] - m["level"] / most_moved).alias("level"), (at["tilt"] - m["tilt"] / most_moved).alias("tilt"))))
+
+    inside = (F.col("share") > 0) & (F.col("share") < 1)
+    start = F.struct(F.log(F.col("share") / (1 - F.col("share"))).alias("level"), F.lit(0.0).alias("tilt"))
+    solved = F.when(inside, F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), start,
+                                        lambda at, _: bound(sums(at), lambda total: step(at, total))))
+    return (rows.withColumn("at", solved).select("source", "source_size", "target", "share", "at", F.explode("octaves").alias("o"))
+            .select("source", "source_size", "target", F.col("o.octave").alias("octave"), F.round(F.when(
+                inside, most * chance(F.col("at"), F.col("o.x"))).when(F.col("share") > 0, most).otherwise(0.0), 9).alias("rate")))
 
 
 def copies_per_size(sizes: DataFrame, rates: DataFrame, most: int = MOST_COPIES) -> DataFrame:
@@ -75,9 +130,10 @@ def copies_per_size(sizes: DataFrame, rates: DataFrame, most: int = MOST_COPIES)
     """
     cells = sizes.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
     rates = rates.withColumnRenamed("source", "rated")
-    cells = cells.join(rates, F.col("source").eqNullSafe(F.col("rated"))).select(
+    held = F.col("source").eqNullSafe(F.col("rated")) & (octave(F.col("size")) == F.col("octave"))
+    cells = cells.join(rates, held).select(
         "source", "size", "n", "source_size", "target", F.floor("rate").alias("whole"),
-        (F.col("rate") - F.floor("rate")).alias("part"), F.length(F.bin("size")).alias("octave"))
+        (F.col("rate") - F.floor("rate")).alias("part"), "octave")
     upto = F.sum("n").over(Window.partitionBy("source", "octave").orderBy("size"))
     cells = cut_lineage(cells.withColumn("upto", upto))
 
@@ -92,13 +148,13 @@ def copies_per_size(sizes: DataFrame, rates: DataFrame, most: int = MOST_COPIES)
     octaves = cells.groupBy("source", "octave").agg(
         F.sum(words * (F.col("whole") + F.col("part"))).alias("wanted"), F.array(*taken).alias("choices"))
 
-    def choose(done: Column, octave: Column) -> Column:
-        owed = done["owed"] + octave["wanted"]
-        best = F.array_min(F.transform(octave["choices"], lambda c: F.struct(
+    def choose(done: Column, cell: Column) -> Column:
+        owed = done["owed"] + cell["wanted"]
+        best = F.array_min(F.transform(cell["choices"], lambda c: F.struct(
             F.abs(owed - c["taken"]).alias("off"), F.abs(c["shift"]).alias("by"), c["shift"].alias("shift"),
             (owed - c["taken"]).alias("owed"))))
         return F.struct(best["owed"].alias("owed"), F.concat(done["chosen"], F.array(F.struct(
-            octave["octave"].alias("octave"), best["shift"].alias("shift")))).alias("chosen"))
+            cell["octave"].alias("octave"), best["shift"].alias("shift")))).alias("chosen"))
 
     start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<struct<octave: int, shift: double>>").alias("chosen"))
     chosen = (octaves.groupBy(F.col("source").alias("chosen_for"))
@@ -139,7 +195,8 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_
     told apart; as a group they get the same number of copies in every run.
     """
     sizes = cut_lineage(docs.select("source", "size"))
-    cells = copies_per_size(sizes, balanced_rates(source_targets(sizes, weights, most), most), most)
+    rates = balanced_rates(sizes, source_targets(sizes, weights, most), most)
+    cells = copies_per_size(sizes, rates, most)
     rows = docs.join(cells, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
     more = F.col("rank") <= F.col("extra")
     return (ranked(rows).withColumn("copies", (F.col("whole") + more.cast("long")).cast("long"))

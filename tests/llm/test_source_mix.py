@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from quarry.llm.source_mix import mixed, ranked, repeated, source_targets, word_count
+from quarry.llm.source_mix import LENGTH_PULL, RIDGE, balanced_rates, mixed, ranked, repeated, source_targets, word_count
 from pyspark.sql import functions as F
 from tests.llm.samples import SCHEMA, prose, words_of
 
@@ -67,3 +68,41 @@ def test_large_groups_are_ranked_exactly(spark):
     for key in set(sizes):
         own = sorted((r["rank"], r["mark"] % (1 << 30)) for r in got if (r["source"], r["size"]) == key)
         assert [rank for rank, _ in own] == list(range(1, sizes.count(key) + 1))
+
+
+def test_rates_solve_the_constraints(spark):
+    docs = table(spark)
+    sized = docs.select("source", word_count(F.col("text")).alias("size"))
+    sizes = [tuple(r) for r in sized.collect()]
+    everything = np.array([n for _, n in sizes], float)
+    octaves = np.array([n.bit_length() or 1 for _, n in sizes], float)
+    mean = (everything * octaves).sum() / everything.sum()
+    rates, differ = {}, 0
+    for r in balanced_rates(sized, source_targets(sized)).collect():
+        rates.setdefault((r["source"], r["target"]), {})[r["octave"]] = r["rate"]
+    for (source, target), found in rates.items():
+        own = np.array([s == source for s, _ in sizes])
+        words, total = everything[own], everything[own].sum()
+        if not total or target >= 3 * total:
+            assert set(found.values()) == {3.0 if total else 0.0}
+            continue
+        x = octaves[own] - (words * octaves[own]).sum() / total
+        lean = LENGTH_PULL * (mean - (words * octaves[own]).sum() / total)
+
+        def level(tilt):
+            """By bisection: the level at which the source supplies its words."""
+            low, high = -60.0, 60.0
+            for _ in range(100):
+                middle = (low + high) / 2
+                low, high = (middle, high) if (words * 3 / (1 + np.exp(-middle - tilt * x))).sum() < target else (low, middle)
+            return low
+
+        low, high = -30.0, 30.0
+        for _ in range(100):
+            tilt = (low + high) / 2
+            rate = 3 / (1 + np.exp(-level(tilt) - tilt * x))
+            off = (words * rate * x).sum() - target * lean + 3 * total * RIDGE * tilt
+            low, high = (tilt, high) if off < 0 else (low, tilt)
+        assert [found[o] for o in octaves[own].astype(int)] == pytest.approx(rate.tolist(), abs=1e-6)
+        differ += len(set(found.values())) > 1
+    assert differ
