@@ -105,7 +105,7 @@ def window_starts(lists: list[np.ndarray], slack: int) -> np.ndarray:
     With ``slack``, every term may stand up to so many words from its place.
     """
     order = sorted(range(len(lists)), key=lambda k: len(lists[k]))
-    begins = lists[order[0]].astype(np.int64) - order[0]
+    begins = np.unique(lists[order[0]].astype(np.int64)[:, None] + np.arange(-slack, slack + 1) - order[0])
     for k in order[1:]:
         if not len(begins):
             break
@@ -118,7 +118,8 @@ def window_starts(lists: list[np.ndarray], slack: int) -> np.ndarray:
 def matches(index: DataFrame, items: Searched, slack: int = SLACK) -> DataFrame:
     """``(segment, ordinal, items, spans)``: per document the items found and the word spans that they cover.
 
-    With ``slack`` 0 matches are exact phrases, otherwise proximity matches.
+    With ``slack`` 0 matches are exact phrases, otherwise proximity matches.  A
+    match belongs to the document that holds its terms; spans end where the document does.
     """
     shared = index.sparkSession.sparkContext.broadcast(items)
 
@@ -126,7 +127,7 @@ def matches(index: DataFrame, items: Searched, slack: int = SLACK) -> DataFrame:
         names, terms, windows, lengths, owners = shared.value
         for batch in batches:
             for segment, *blobs in zip(*(c.to_pylist() for c in batch.columns)):
-                starts, bounds, positions = (np.frombuffer(b, np.uint32) for b in (blobs[0], blobs[2], blobs[3]))
+                starts, bounds, positions, counts = (np.frombuffer(blobs[k], np.uint32) for k in (0, 2, 3, 4))
                 found = np.frombuffer(blobs[1], np.uint64)
                 if not len(found) or not len(terms):
                     continue
@@ -137,10 +138,11 @@ def matches(index: DataFrame, items: Searched, slack: int = SLACK) -> DataFrame:
                     size = int(lengths[w])
                     begins = window_starts([positions[bounds[k]:bounds[k + 1]]
                                             for k in at[windows[w, :size]]], slack)
-                    inside = np.searchsorted(starts, np.maximum(begins, 0), "right") - 1
+                    # A match may begin up to ``slack`` before its document, and the gaps are longer than that.
+                    inside = np.searchsorted(starts, begins + slack, "right") - 1
                     for doc, begin in zip(inside.tolist(), begins.tolist()):
-                        first = max(begin - int(starts[doc]), 0)
-                        hits.setdefault(doc, []).append((first, begin - int(starts[doc]) + size, int(owners[w])))
+                        begin -= int(starts[doc])
+                        hits.setdefault(doc, []).append((max(begin, 0), min(begin + size, int(counts[doc])), int(owners[w])))
                 if hits:
                     yield pa.record_batch([
                         pa.array([segment] * len(hits)), pa.array(list(hits), pa.int64()),
@@ -150,7 +152,7 @@ def matches(index: DataFrame, items: Searched, slack: int = SLACK) -> DataFrame:
                                  pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))],
                         ["segment", "ordinal", "items", "spans"])
 
-    return index.select("segment", "starts", "terms", "bounds", "positions").mapInArrow(
+    return index.select("segment", "starts", "terms", "bounds", "positions", "n_words").mapInArrow(
         rows, "segment long, ordinal long, items array<string>, spans array<struct<first: long, end: long>>")
 
 
@@ -178,7 +180,7 @@ def matched_documents(docs: DataFrame, items: DataFrame, window: int, slack: int
         return searched([r["item_id"] for r in rows], [r["text"] for r in rows], window)
 
     only = load(0) if parts == 1 else None
-    index = cut_lineage(positional_index(docs, window + slack + 1, only and only.terms, id_col, text_col))
+    index = cut_lineage(positional_index(docs, window + 2 * slack + 1, only and only.terms, id_col, text_col))
     found = matches(index, only or load(0), slack)
     for k in range(1, parts):
         found = found.union(matches(index, load(k), slack))

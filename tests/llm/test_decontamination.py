@@ -51,8 +51,29 @@ def test_no_items_and_no_documents(spark):
 def test_proximity(spark):
     lists = [np.array([3, 50]), np.array([5, 51]), np.array([6, 90])]
     assert window_starts(lists, 0).tolist() == []
-    assert window_starts(lists, 1).tolist() == [3] or window_starts(lists, 1).tolist() == [4]
+    assert window_starts(lists, 1).tolist() == [3, 4]
     docs = frame(spark, ["one two or three four"])
     items = spark.createDataFrame([(7, "one two three four", 0)], ITEMS)
     assert contaminated(docs, items).first()["n_hit"] == 0
     assert contaminated(docs, items, slack=1).first()["items"] == ["7"]
+
+
+def nearby(words, item, window, slack):
+    """Words covered by windows whose terms all stand within ``slack`` of their places, by trying every place."""
+    hit = set()
+    for first in range(max(1, len(item) - window + 1)):
+        piece = item[first:first + window]
+        for begin in range(-slack, len(words) + slack):
+            if all(term in words[max(0, begin + k - slack):max(0, begin + k + slack + 1)] for k, term in enumerate(piece)):
+                hit |= set(range(max(0, begin), min(len(words), begin + len(piece))))
+    return len(hit)
+
+
+def test_equals_trying_every_place(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abcd", k=rng.randint(0, 25))) for _ in range(120)]
+    item = "a b c d a"
+    items = spark.createDataFrame([(1, item, 0)], ITEMS)
+    for slack in (0, 1, 2):
+        found = {r["doc_id"]: r["n_hit"] for r in contaminated(frame(spark, texts), items, 4, slack).collect()}
+        assert found == {k: nearby(t.split(), item.split(), 4, slack) for k, t in enumerate(texts)}
