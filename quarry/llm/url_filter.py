@@ -31,7 +31,11 @@ _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
 
 class RuleTrie:
-    """Nodes are ``[children, ends]``; ``ends`` maps the start of a last path segment to its rule."""
+    """Nodes are ``[children, ends]``; those of paths also hold the lengths of their ends.
+
+    ``ends`` maps the start of a last path segment to its rule.  A segment is cut
+    to each length and looked up, so the number of rules at a node doesn't matter.
+    """
 
     def __init__(self, rules: Sequence[tuple[str, str]]):
         self.hosts: list = [{}, None]
@@ -41,13 +45,14 @@ class RuleTrie:
             for label in reversed(host.translate(_LOWER).split(".")) if host else ():
                 node = node[0].setdefault(label, [{}, None])
             if node[1] is None:
-                node[1] = [{}, {}]
+                node[1] = [{}, {}, set()]
             node = node[1]
             *segments, last = (slash + path).split("/")
             for segment in segments:
-                node = node[0].setdefault(segment, [{}, {}])
+                node = node[0].setdefault(segment, [{}, {}, set()])
             if node[1].get(last, ("", ""))[0] != "block":
                 node[1][last] = (verdict, rule)
+                node[2].add(len(last))
 
     def match(self, host: str, path: str) -> tuple[int, int, str, str] | None:
         """Host labels and path characters of the winning rule, its verdict and the rule."""
@@ -66,9 +71,9 @@ class RuleTrie:
     def longest_path(node: list, segments: list[str]) -> tuple[int, str, str] | None:
         best, passed = None, 0
         for segment in segments:
-            for end in node[1]:
-                if segment.startswith(end) and (best is None or passed + len(end) >= best[0]):
-                    best = (passed + len(end), *node[1][end])
+            length = max((k for k in node[2] if k <= len(segment) and segment[:k] in node[1]), default=None)
+            if length is not None:
+                best = (passed + length, *node[1][segment[:length]])
             node = node[0].get(segment)
             if node is None:
                 break
@@ -88,12 +93,16 @@ def host_and_path(url: str | None) -> tuple[str, str]:
 
 def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], default: str = DEFAULT_VERDICT,
                 url: str = "url") -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``; ``rule`` is null where none fits."""
+    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``; ``rule`` is null where none fits.
+
+    Columns of these four names are replaced, all others kept.
+    """
+    fit_col = "_fit" + "_" * max(map(len, pages.columns))
     added = {"host": pa.string(), "path": pa.string(), "rule": pa.string(), "verdict": pa.string(),
-             "fit": pa.list_(pa.int64())}
+             fit_col: pa.list_(pa.int64())}
     first = pages.drop(*added).withColumns({
         **{name: F.lit(None).cast("string") for name in ("host", "path", "rule", "verdict")},
-        "fit": F.lit(None).cast("array<long>")})
+        fit_col: F.lit(None).cast("array<long>")})
     for start in range(0, max(1, len(rules)), RULES_PER_TRIE):
         trie = pages.sparkSession.sparkContext.broadcast(RuleTrie(rules[start:start + RULES_PER_TRIE]))
 
@@ -101,7 +110,7 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], default: str
             for batch in batches:
                 out = []
                 for address, rule, verdict, fit in zip(*(batch.column(c).to_pylist()
-                                                         for c in (url, "rule", "verdict", "fit"))):
+                                                         for c in (url, "rule", "verdict", fit_col))):
                     host, path = host_and_path(address)
                     found = trie.value.match(host, path) if host else None
                     if found and (fit is None or [*found[:2]] > fit):
@@ -113,7 +122,7 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], default: str
                 yield pa.record_batch(list(columns.values()), list(columns))
 
         first = first.mapInArrow(rows, first.schema)
-    return first.drop("fit")
+    return first.drop(fit_col)
 
 
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 from quarry.llm.html_extraction import main_texts, text_blocks
 from quarry.llm.url_filter import LANGUAGE_RULES, RuleTrie, host_and_path, judged_urls
 
@@ -23,6 +25,35 @@ def test_longest_path_and_block_win():
     assert trie.match("b.com", "/")[2] == "block"
 
 
+def test_random_rules_equal_trying_each(spark):
+    rng = random.Random(3)
+
+    def path(n):
+        return "/" + "".join(rng.choices("ab/", k=n))
+
+    rules = list({rule: (rng.choice(["allow", "block"]), rule) for rule in (
+        rng.choice(["", "a.com", "b.a.com", "com"]) + path(rng.randint(0, 5)) for _ in range(300))}.values())
+    urls = [f"http://{rng.choice(['a.com', 'c.b.a.com', 'ba.com', 'x.org'])}{path(rng.randint(0, 8))}" for _ in range(400)]
+
+    def best(url):
+        host, where = host_and_path(url)
+        fits = [(len(h.split(".")) if h else 0, len(p), verdict, rule) for verdict, rule in rules
+                for h, p in [(rule.partition("/")[0], "/" + rule.partition("/")[2])]
+                if ("." + host).endswith("." + h if h else "") and where.startswith(p)]
+        return max(fits)[2:] if fits else ("allow", None)
+
+    pages = spark.createDataFrame([(u, "kept") for u in urls], "url string, fit string")
+    rows = judged_urls(pages, rules).collect()
+    assert [(r["verdict"], r["rule"]) for r in rows] == [best(r["url"]) for r in rows]
+    assert {r["fit"] for r in rows} == {"kept"}
+
+
+def test_many_rules_on_one_host():
+    trie = RuleTrie([("block", f"a.com/{k:05d}") for k in range(50_000)])
+    assert trie.match("a.com", "/04711x")[3] == "a.com/04711"
+    assert len(trie.hosts[0]["com"][0]["a"][1][0][""][2]) == 1
+
+
 # Made-up pages.
 ARTICLE = """<html><head><title>t</title><script>"</p>"</script></head><body><nav><a>Menu</a></nav><div class="ad">Buy</div>
 <article><h1>A &amp; B</h1><p>one <b>two</b>&nbsp; three<br>four<p>five<aside>no</aside><div id="comments"><div>x</div>y</div>
