@@ -26,7 +26,10 @@ PATTERNS = {
     "mail": r"(?<![\p{L}\p{M}\d._%+-])[\p{L}\p{M}\d._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?i:(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
               r"[A-Za-z0-9+/_-]{12,}+)",
-    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "account": r"(?<![A-Za-z\d])[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)(?![A-Za-z\d])",
+    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+             r"|(?<![\d+.-])(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?![\d-])",
+    "social": r"(?<![\d.-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)",
     "date": r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d-]|\.\d)",
 }
@@ -36,6 +39,8 @@ CARD_DIGITS = (13, 19)
 # Cards are written in groups of at least so many digits, except for the last.
 CARD_GROUP = 4
 ANY = "|".join(PATTERNS.values())
+# Calling codes of countries with one or two digits; all others have three.
+CALLING_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
 
 # Days of any 28 consecutive years between 1901 and 2096, and two factors of that number.
@@ -152,12 +157,43 @@ def cards_pseudonym(text: Column, key: str) -> Column:
 
 
 def phone_pseudonym(text: Column, key: str) -> Column:
-    """Permutes all digits after the country's."""
-    country = F.regexp_extract(text, r"^\+\d{1,3}", 0)
+    """Permutes all digits after the country's, so every spelling of a number gets the same ones."""
+    country = F.regexp_extract(text, CALLING_CODE, 0)
     rest = F.substring(text, F.length(country) + 1, F.length(text))
     return F.concat(country, in_format(rest, permuted_digits(digits_of(rest), key, "phone")))
 
 
+def remainder_97(text: Column) -> Column:
+    """Remainder of the number that ``text`` spells with A for 10 to Z for 35."""
+    def add(rest: Column, place: Column) -> Column:
+        value = F.conv(F.substring(text, place, F.lit(1)), 36, 10).cast("long")
+        return (rest * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0).cast("long"), add)
+
+
+def account_pseudonym(text: Column, key: str) -> Column:
+    """Permutes the digits of valid international bank account numbers and mends the check digits; null for others."""
+    def changed(plain: Column) -> Column:
+        country, account = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
+        made = bound(permuted_digits(digits_of(account), key, "account"), lambda digits: F.concat(F.lpad(
+            (98 - remainder_97(F.concat(in_format(account, digits), country, F.lit("00")))).cast("string"), 2, "0"), digits))
+        valid = remainder_97(F.concat(account, F.substring(plain, 1, 4))) == 1
+        return F.when(valid, bound(made, lambda digits: F.concat(country, in_format(
+            F.substring(text, F.lit(3), F.length(text)), digits))))
+
+    return bound(F.replace(text, F.lit(" "), F.lit("")), changed)
+
+
+def social_pseudonym(text: Column, key: str) -> Column:
+    """Permutes the US social security numbers that can be issued."""
+    area, group, serial = (F.substring(text, *part).cast("long") for part in ((1, 3), (5, 2), (8, 4)))
+    pair = permuted(area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, F.lit(898), F.lit(99 * 9999),
+                    key, "social")
+    return bound(pair, lambda p: F.format_string(
+        "%03d-%02d-%04d", p["l"] + F.when(p["l"] >= 665, 2).otherwise(1), F.floor(p["r"] / 9999) + 1, p["r"] % 9999 + 1))
+
+
 def address_pseudonym(text: Column, key: str) -> Column:
     """Permutes valid IPv4 addresses; null for others."""
     parts = F.transform(F.split(text, r"\."), lambda p: p.cast("long"))
@@ -199,14 +235,15 @@ def secret_pseudonym(text: Column, key: str) -> Column:
     return F.concat(F.substring(text, F.lit(1), F.length(text) - F.length(secret)), digest)
 
 
-PSEUDONYMS = {"mail": mail_pseudonym, "secret": secret_pseudonym, "phone": phone_pseudonym,
-              "address": address_pseudonym, "date": date_pseudonym}
+PSEUDONYMS = {"mail": mail_pseudonym, "secret": secret_pseudonym, "account": account_pseudonym,
+              "phone": phone_pseudonym, "social": social_pseudonym, "address": address_pseudonym, "date": date_pseudonym}
 
 
 def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced, and ``n_replaced``.
 
     Numbers and dates that fail validation stay as they are, null texts too.
+    Repeated rows get equal results.  A column ``n_replaced`` of ``docs`` is replaced, all others are kept.
     """
     def replacement(found: Column) -> Column:
         kinds = F
@@ -217,15 +254,16 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
         return kinds.otherwise(cards_pseudonym(found, key))
 
     text = F.col(text_col)
-    found = docs.withColumn("_found", F.when(text.rlike("[0-9@=:]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))))
-    made = found.withColumn("_made", F.transform("_found", replacement))
+    found_col, made_col = (name + "_" * max(map(len, docs.columns)) for name in ("found", "made"))
+    found = docs.withColumn(found_col, F.when(text.rlike("[0-9@=:]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))))
+    made = found.withColumn(made_col, F.transform(found_col, replacement))
     between = F.split(text, ANY, -1)
     joined = F.array_join(F.flatten(F.zip_with(
-        between, "_made", lambda a, b: F.array(a, F.coalesce(b["text"], F.lit(""))))), "")
-    changed = F.aggregate("_made", F.lit(0), lambda total, made: total + made["n"])
-    return (made.withColumn("n_replaced", F.when(F.size("_found") > 0, changed).otherwise(0))
+        between, made_col, lambda a, b: F.array(a, F.coalesce(b["text"], F.lit(""))))), "")
+    changed = F.aggregate(made_col, F.lit(0), lambda total, made: total + made["n"])
+    return (made.withColumn("n_replaced", F.when(F.size(found_col) > 0, changed).otherwise(0))
             .withColumn(text_col, F.when(F.col("n_replaced") > 0, joined).otherwise(text))
-            .drop("_found", "_made"))
+            .drop(found_col, made_col))
 
 
 def pseudonym_key(spark: SparkSession) -> str:

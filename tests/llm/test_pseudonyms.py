@@ -54,3 +54,30 @@ def test_dates_are_permuted(spark):
     made = days.select("day", PSEUDONYMS["date"](F.col("day"), "key").alias("made"))
     low, high, distinct = made.agg(F.min("made"), F.max("made"), F.countDistinct("made")).first()
     assert (low, high, distinct) == ("1929-01-01", "1956-12-31", 10227) or (distinct == made.count() and low < high)
+
+
+def test_spellings_of_a_phone_number_stay_linked(spark):
+    # Made-up numbers.
+    texts = ["+1 555 123 4567", "+15551234567", "+1 (555) 123-4567", "(555) 123-4567", "555-123-4567", "+49 30 1234567", "+49301234567"]
+    made = [r["text"] for r in pseudonymised(frame(spark, texts), "key").orderBy("doc_id").collect()]
+    assert all(re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) and a != b for a, b in zip(made, texts))
+    digits = [re.sub(r"\D", "", t) for t in made]
+    assert len({d[-10:] for d in digits[:5]}) == 1 and digits[5] == digits[6] and digits[5].startswith("49")
+
+
+def spelled(account):
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4]))
+
+
+def test_accounts_and_social_security_numbers(spark):
+    # Made-up or published sample numbers.
+    valid = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"]
+    kept = ["DE88370400440532013000", "000-12-3456", "666-12-3456", "912-12-3456", "123-00-4567", "123-45-0000", "1123-45-6789"]
+    texts = [f"to {v}, please" for v in valid] + kept + ["123-45-6789", "my 123-45-6789."]
+    rows = pseudonymised(frame(spark, texts).withColumn("_made", F.lit(1)), "key").orderBy("doc_id").collect()
+    made = [r["text"] for r in rows]
+    plain = [t[3:-8].replace(" ", "") for t in made[:4]]
+    assert all(spelled(p) % 97 == 1 and p[:2] == v[:2] and p != v.replace(" ", "") for p, v in zip(plain, valid))
+    assert plain[0] == plain[1] and "WEST" in made[2] and made[0][3:-8].count(" ") == 5
+    assert made[4:-2] == kept and {r["_made"] for r in rows} == {1}
+    assert made[-1] == f"my {made[-2]}." and re.fullmatch(r"\d{3}-\d{2}-\d{4}", made[-2]) and made[-2] != "123-45-6789"
