@@ -8,19 +8,64 @@ the number of distinct times, never by the number of raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+GROUPS_AT_ONCE = 1024
 
 
 def _folded(rows: DataFrame, group: list[str], t: Column, y: str, cycle: int) -> DataFrame:
-    """Sum y and count rows by folded time: ``t`` below one cycle, ``cycle + t mod cycle`` after.
+    """Sum y and count rows by folded time: ``t`` itself within the first cycle, the nearest cycle beside it else.
+
+    Outside the first cycle the kernel distance depends on ``t mod cycle`` only,
+    so this keeps at most ``3 * cycle`` rows per group.
+    """
+    phase = F.pmod(t, F.lit(cycle))
+    tf = F.when(t < 0, phase - cycle).when(t < cycle, t).otherwise(cycle + phase)
+    return rows.groupBy(*group, tf.cast("int").alias("_t")).agg(
+        F.sum(y).cast("double").alias("_sy"), F.count(F.lit(1)).alias("_n"))
+
 
-    For ``t >= cycle`` the kernel distance depends on ``t mod cycle`` only, so
-    this keeps at most ``2 * cycle`` rows per group.
+def exponential_profiles(rows: DataFrame, group: list[str], t: Column, y: str, cycle: int = 365,
+                         base: float = 0.8, c: float = 0.0, out: str = "profile") -> DataFrame:
+    """One row per group with the array of its ``exponential_profile`` over the phases.
+
+    A group's folded times meet in one row and are multiplied by the kernel
+    there, so no row for each time and phase is shuffled.
     """
-    tf = F.when(t < cycle, t).otherwise(cycle + F.pmod(t, F.lit(cycle)))
-    return rows.groupBy(*group, tf.alias("_t")).agg(F.sum(y).alias("_sy"),
-                                                   F.count(F.lit(1)).alias("_n"))
+    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times, phases = np.arange(-cycle, 2 * cycle), np.arange(cycle)
+        kernel = float(base) ** (np.abs(times[:, None] - phases) % cycle + c)
+        for whole in batches:
+            for start in range(0, whole.num_rows, GROUPS_AT_ONCE):
+                batch = whole.slice(start, GROUPS_AT_ONCE)
+                cells = batch.column(len(group))
+                owner = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy(zero_copy_only=False))
+                time, total, count = cells.flatten().flatten()
+                known = time.is_valid().to_numpy(zero_copy_only=False)
+                place = owner[known], time.drop_null().to_numpy() + cycle
+                sums, counts = np.zeros((2, len(cells), len(times)))
+                sums[place] = total.fill_null(0.0).to_numpy()[known]
+                counts[place] = count.to_numpy()[known]
+                valued = np.zeros(len(cells), bool)
+                valued[owner[known & total.is_valid().to_numpy(zero_copy_only=False)]] = True
+                with np.errstate(all="ignore"):
+                    means = (sums @ kernel / (counts @ kernel)).ravel()
+                values = pa.array(means, mask=np.repeat(~valued, cycle))
+                bounds = pa.array(np.arange(len(cells) + 1, dtype=np.int32) * cycle)
+                yield pa.record_batch([*batch.columns[:len(group)], pa.ListArray.from_arrays(bounds, values)],
+                                      [*group, out])
+
+    cells = _folded(rows, group, t, y, cycle).groupBy(*group).agg(
+        F.collect_list(F.struct("_t", "_sy", "_n")).alias("_cells"))
+    schema = T.StructType([*(cells.schema[g] for g in group), T.StructField(out, T.ArrayType(T.DoubleType()))])
+    return cells.mapInArrow(profiles, schema)
 
 
 def exponential_profile(rows: DataFrame, group: list[str], t: Column, y: str,
@@ -29,16 +74,10 @@ def exponential_profile(rows: DataFrame, group: list[str], t: Column, y: str,
     """Profile with ``w = base ^ ((|t - p| mod cycle) + c)`` for every phase ``p < cycle``.
 
     The distance is not circular: within the first cycle it is ``|t - p|``,
-    later it is ``(t - p) mod cycle``.  ``t`` must be non-negative.
+    later it is ``(t - p) mod cycle``.
     """
-    folded = _folded(rows, group, t, y, cycle)
-    phases = folded.withColumn("phase", F.explode(F.sequence(F.lit(0), F.lit(cycle - 1))))
-    tt, p = F.col("_t"), F.col("phase")
-    dist = F.when(tt < cycle, F.abs(tt - p)).otherwise(F.pmod(tt - cycle - p, F.lit(cycle)))
-    w = F.pow(F.lit(base), dist + c)
-    return phases.groupBy(*group, "phase").agg(
-        (F.sum(w * F.col("_sy")) / F.sum(w * F.col("_n"))).alias(out)) \
-        .withColumn("phase", F.col("phase").cast("int"))
+    return exponential_profiles(rows, group, t, y, cycle, base, c, "_profile").select(
+        *group, F.posexplode("_profile").alias("phase", out))
 
 
 def triangular_profile(rows: DataFrame, group: list[str], t: Column, y: str,

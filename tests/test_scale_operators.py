@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import seasonal
 from quarry.functions.text import decode_entities
 from quarry.operators.candidates import propagate
 from quarry.operators.metrics import roc_auc
@@ -50,3 +51,19 @@ def test_features_are_pushed_along_edges_within_a_question(spark):
     edges = spark.createDataFrame([("a", "b", 0.5), ("b", "a", 0.1), ("a", "c", 1.0)], "src string, dst string, score double")
     found = {(r["question_id"], r["term"]): r["x_push"] for r in propagate(cands, edges, ["x"]).collect()}
     assert found == pytest.approx({(1, "a"): 0.3, (1, "b"): 1.0, (2, "a"): 0.0})
+
+
+def _explained(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_exponential_profile_shuffles_no_row_per_phase(spark):
+    rows = spark.createDataFrame([(1, -9, 5.0), (1, 1, 10.0), (1, 6, 20.0), (2, 3, None)], "g int, t int, y double")
+    profile = seasonal.exponential_profile(rows, ["g"], F.col("t"), "y", cycle=4, base=0.5)
+    assert "Exchange" not in _explained(profile).split("Generate")[0]
+    found = {(r["g"], r["phase"]): r["value"] for r in profile.collect()}
+    for p in range(4):
+        weights = [0.5 ** (abs(t - p) % 4) for t in (-9, 1, 6)]
+        want = sum(w * y for w, y in zip(weights, (5.0, 10.0, 20.0))) / sum(weights)
+        assert abs(found.pop((1, p)) - want) < 1e-12
+    assert found == {(2, p): None for p in range(4)}
