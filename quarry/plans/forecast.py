@@ -14,6 +14,7 @@ from quarry.functions import calendar as cal
 from quarry.functions import numeric
 from quarry.operators import encode, revenue, seasonal
 from quarry.operators.metrics import weighted_mae
+from quarry.session import cut_lineage
 from quarry.sources.tables import Tables
 
 CORE = revenue.CORE_CONDITIONS
@@ -272,15 +273,14 @@ def profiles_by_phase(rows: DataFrame, group: list[str]) -> DataFrame:
     """One row per group with an array over the phases of each of ``CYCLES``."""
     out = rows.select(*group).distinct()
     for name, (part, cycle, base, _) in CYCLES.items():
-        profile = seasonal.exponential_profile(rows, group, part("week_date"), "weekly_amount", cycle, base)
-        phases = F.sort_array(F.collect_list(F.struct("phase", "value")))
-        out = out.join(profile.groupBy(*group).agg(phases["value"].alias(f"_{name}")), group)
+        out = out.join(seasonal.exponential_profiles(rows, group, part("week_date"), "weekly_amount", cycle, base,
+                                                     out=f"_{name}"), group)
     return out
 
 
 def seasonal_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal revenue profiles of every panel and request week's series, department and store over five cycles."""
-    p = panel(spark, data_dir)
+    p = cut_lineage(panel(spark, data_dir).select(*revenue.PANEL_KEY, "weekly_amount"))
     out = p.select(*revenue.PANEL_KEY).union(requests(spark, data_dir).select(*revenue.PANEL_KEY)).distinct()
     for level, group in PROFILE_GROUPS.items():
         out = out.join(profiles_by_phase(p, group), group, "left").withColumns({

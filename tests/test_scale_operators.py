@@ -8,6 +8,7 @@ from quarry.functions.text import decode_entities
 from quarry.operators.candidates import propagate
 from quarry.operators.metrics import roc_auc
 from quarry.operators.ranking import exact_median, global_row_number, sum_before
+from quarry.plans.forecast import CYCLES, profiles_by_phase
 
 
 def test_ranks_hold_whichever_columns_are_read(spark):
@@ -67,3 +68,10 @@ def test_exponential_profile_shuffles_no_row_per_phase(spark):
         want = sum(w * y for w, y in zip(weights, (5.0, 10.0, 20.0))) / sum(weights)
         assert abs(found.pop((1, p)) - want) < 1e-12
     assert found == {(2, p): None for p in range(4)}
+
+
+def test_profiles_over_all_cycles_make_no_row_per_phase(spark):
+    rows = spark.createDataFrame([(1, "2011-03-04", 5.0)], "store_id long, week_date string, weekly_amount double")
+    profiles = profiles_by_phase(rows.withColumn("week_date", F.to_date("week_date")), ["store_id"])
+    assert "Generate" not in _explained(profiles)
+    assert [len(profiles.first()[f"_{name}"]) for name in CYCLES] == [cycle for _, cycle, *_ in CYCLES.values()]
