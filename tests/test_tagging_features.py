@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.candidates import propagate
 from quarry.operators.models import low_rank_scores
 from quarry.operators.tagging import word_tag_association
 from quarry.plans import tagging_features as q
@@ -26,6 +27,20 @@ def test_factor_scores_beat_each_terms_mean(spark, request, which):
     assert errors["score"] < errors["mean"]
 
 
+def test_features_go_along_edges_within_a_question(spark, capsys):
+    questions = {1: ["a", "b", "c"], 2: ["a", "d"], 3: ["d"]}
+    scores = {("a", "b"): 0.5, ("a", "a"): 2.0, ("c", "b"): 0.25, ("b", "d"): 9.0} | {("a", f"far{k}"): 1.0 for k in range(9000)}
+    values = {(q, t): float(10 * q + n) for q, terms in questions.items() for n, t in enumerate(terms)}
+    cands = spark.createDataFrame([(*k, v) for k, v in values.items()], "question_id long, term string, x double")
+    edges = spark.createDataFrame([(*k, v) for k, v in scores.items()], "src string, dst string, score double")
+    out = propagate(cands, edges, ["x"])
+    want = {(q, t): sum(scores.get((u, t), 0) * values[q, u] for u in questions[q]) for q, t in values}
+    assert {(r["question_id"], r["term"]): r["x_push"] for r in out.collect()} == want
+    # Edges that leave the question end at the join and are never summed.
+    out.explain()
+    assert "array_contains" in capsys.readouterr().out
+
+
 def test_planted_factors_are_found(spark):
     rows = [(f"u{a}", f"v{b}", (a % 5 + 1) * (b % 3 + 1) / 10.0) for a in range(40) for b in range(30) if (a * b) % 4]
     out = low_rank_scores(spark.createDataFrame(rows, "u string, v string, r double"), "u", "v", "r", rank=2, ridge=1e-4)
