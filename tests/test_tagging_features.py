@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +8,7 @@ from quarry.operators.candidates import propagate
 from quarry.operators.models import low_rank_scores
 from quarry.operators.tagging import word_tag_association
 from quarry.plans import tagging_features as q
+from quarry.session import checkpoint_root
 from tests.oracle import assert_matches
 
 KEY = ["question_id", "term"]
@@ -41,6 +45,19 @@ def test_features_go_along_edges_within_a_question(spark, capsys):
     assert "array_contains" in capsys.readouterr().out
 
 
+def test_training_table_is_whole_and_compact(spark, sf01):
+    root = Path(urlparse(checkpoint_root(spark)).path, "quarry", "tagging_feature_table")
+    before = set(root.glob("*"))
+    rows = q.tagging_feature_table(spark, sf01)
+    folder, = set(root.glob("*")) - before
+    training = spark.read.parquet(f"{folder}/training")
+    assert training.drop("interactions").exceptAll(rows.filter("label is not null")).isEmpty()
+    assert training.count() == rows.filter("label is not null").count()
+    assert training.filter(F.size("interactions") != 16 * 2 + 120 * 3).isEmpty()
+    held = sum(f.stat().st_size for f in Path(folder, "training").glob("*.parquet"))
+    assert held < training.count() * 392 * 8 / 4
+
+
 def test_planted_factors_are_found(spark):
     rows = [(f"u{a}", f"v{b}", (a % 5 + 1) * (b % 3 + 1) / 10.0) for a in range(40) for b in range(30) if (a * b) % 4]
     out = low_rank_scores(spark.createDataFrame(rows, "u string, v string, r double"), "u", "v", "r", rank=2, ridge=1e-4)
