@@ -100,18 +100,18 @@ def target_rate_since(rows: DataFrame, category: str | Column, date: str,
 
 
 def target_rates_by_category(rows: DataFrame, id_col: str, categories: list[str], date: str, labels: list[str],
-                             starts: list[str | None]) -> DataFrame:
-    """:func:`target_rate_since` for every category, start date and label in one pass; one row per ``id_col``.
+                             starts: list[str | None], keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`target_rate_since` for every category, start date and label in one pass; one row per ``id_col`` and ``date``.
 
     ``rates`` is ordered by category, start and label, the last varying fastest;
     ``counts`` by category and start.  A start of None counts all history.
-    Categories are stacked before the daily reduction, so their number adds rows
-    but no shuffles.
+    The columns ``keep`` are handed on.  Each row and each category's sums of a day are sent
+    to that day's partition once; the much longer rates are made there and stay there.
+    Partitions are ranges of ``date``, so sorting by it moves nothing.
     """
     values = F.array(*(F.struct(F.lit(k).alias("_hc"), F.col(c).cast("string").alias(KEY))
                        for k, c in enumerate(categories)))
-    stacked = rows.select(id_col, F.col(date).alias(DAY), *labels, F.inline(values))
-    daily = stacked.groupBy("_hc", KEY, DAY).agg(
+    daily = rows.select(F.col(date).alias(DAY), *labels, F.inline(values)).groupBy("_hc", KEY, DAY).agg(
         F.count(F.lit(1)).alias("n"), *(F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"s{k}") for k, c in enumerate(labels)))
     past = Window.partitionBy("_hc", KEY).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -120,17 +120,26 @@ def target_rates_by_category(rows: DataFrame, id_col: str, categories: list[str]
         return F.coalesce(F.sum(counted).over(past), F.lit(0))
 
     names = ["n", *(f"s{k}" for k in range(len(labels)))]
-    sums = daily.select("_hc", KEY, DAY, "n", *(earlier(c, start).alias(f"{c}_{j}")
-                                                for j, start in enumerate(starts) for c in names))
-    rates = [F.col(f"{c}_{j}") / (F.col(f"n_{j}") + 1) for j in range(len(starts)) for c in names[1:]]
-    counts = [F.when(F.col(f"n_{j}") == 0, 0).otherwise(1 + F.col(f"n_{j}") + F.col("n")).cast("long")
-              for j in range(len(starts))]
-    known = sums.select(F.col("_hc").alias("_jc"), F.col(KEY).alias("_jk"), F.col(DAY).alias("_jd"),
-                        F.array(*rates).alias("rates"), F.array(*counts).alias("counts"))
-    same = (F.col("_hc") == F.col("_jc")) & F.col(KEY).eqNullSafe(F.col("_jk")) & (F.col(DAY) == F.col("_jd"))
-    found = (stacked.select(id_col, "_hc", KEY, DAY).join(known, same).groupBy(id_col)
-             .agg(F.sort_array(F.collect_list(F.struct("_hc", "rates", "counts"))).alias("found")))
-    return found.select(id_col, F.flatten("found.rates").alias("rates"), F.flatten("found.counts").alias("counts"))
+    sums = daily.select(F.col(DAY).alias(date), F.array(F.struct("_hc", KEY)).alias("_places"),
+                        F.array("n", *(earlier(c, start) for start in starts for c in names)).alias("_sums"))
+    whole = rows.select(date, values.alias("_places"), F.struct(id_col, *keep).alias("_row"))
+    # Rows get much longer after this shuffle, so its partitions must not be merged by their size before it.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = (sums.unionByName(whole, allowMissingColumns=True).repartitionByRange(parts, date)
+           .select(date, "_sums", "_row", F.inline("_places")))
+
+    at = {(j, c): F.col("_sums")[1 + j * len(names) + k] for j in range(len(starts)) for k, c in enumerate(names)}
+    rates = [at[j, c] / (at[j, "n"] + 1) for j in range(len(starts)) for c in names[1:]]
+    counts = [F.when(at[j, "n"] == 0, 0).otherwise(1 + at[j, "n"] + F.col("_sums")[0]).cast("long") for j in range(len(starts))]
+    known = F.when(F.col("_sums").isNotNull(), F.struct(F.array(*rates).alias("rates"), F.array(*counts).alias("counts")))
+    same = Window.partitionBy(date, "_hc", KEY)
+    found = (met.select(date, "_hc", KEY, F.col(f"_row.{id_col}").alias(id_col), F.col("_row").isNotNull().alias("_is_row"),
+                        F.when(F.col("_hc") == 0, F.col("_row")).alias("_row"), known.alias("_known"))
+             .withColumn("_known", F.first("_known", ignorenulls=True).over(same)).filter("_is_row")
+             .groupBy(date, id_col).agg(F.first("_row", ignorenulls=True).alias("_row"),
+                                        F.sort_array(F.collect_list(F.struct("_hc", "_known.rates", "_known.counts"))).alias("found")))
+    return found.select(id_col, date, *(F.col(f"_row.{c}").alias(c) for c in keep),
+                        F.flatten("found.rates").alias("rates"), F.flatten("found.counts").alias("counts"))
 
 
 def rolling_row_rate(rows: DataFrame, category: str | Column, date: str,

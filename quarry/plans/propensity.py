@@ -98,13 +98,18 @@ HISTORY_CATEGORIES = [
 HISTORY_STARTS = [None, "2010-01-01", "2011-01-01", "2012-01-01", "2013-01-01", "2013-07-01", "2013-10-01"]
 
 
-def outcome_history_table(spark: SparkSession, data_dir: str, starts: list[str | None] = HISTORY_STARTS) -> DataFrame:
-    """Earlier-day rates of all eleven outcomes by fifteen categories, each counted from every start date."""
+def categories_and_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every proposal's date, fifteen categories and eleven outcomes."""
     t = Tables(spark, data_dir)
     outcomes = prop.label_join(t.proposals, t.proposal_outcomes).drop("date_posted")
-    rows = t.proposals.select("proposal_id", "date_posted", *HISTORY_CATEGORIES).join(outcomes, "proposal_id")
-    return history.target_rates_by_category(rows, "proposal_id", HISTORY_CATEGORIES, "date_posted",
-                                            prop.OUTCOME_FLAGS + prop.OUTCOME_NUMBERS, starts)
+    return t.proposals.select("proposal_id", "date_posted", *HISTORY_CATEGORIES).join(outcomes, "proposal_id")
+
+
+def outcome_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier-day rates of all eleven outcomes by fifteen categories, each counted from every start date."""
+    return history.target_rates_by_category(
+        categories_and_outcomes(spark, data_dir), "proposal_id", HISTORY_CATEGORIES, "date_posted",
+        prop.OUTCOME_FLAGS + prop.OUTCOME_NUMBERS, HISTORY_STARTS).drop("date_posted")
 
 
 def rolling_row_rate(spark: SparkSession, data_dir: str, category: str = "teacher_acctid",

@@ -24,7 +24,7 @@ from quarry.operators import proposals as prop
 from quarry.operators.metrics import roc_auc
 from quarry.functions.text import essay_tokens
 from quarry.operators import text as text_ops
-from quarry.plans.propensity import HISTORY_CATEGORIES, labeled_proposals, outcome_history_table
+from quarry.plans.propensity import HISTORY_CATEGORIES, categories_and_outcomes, labeled_proposals
 from quarry.session import cut_lineage, scratch_path
 from quarry.sources.tables import Tables
 
@@ -357,13 +357,18 @@ def score_proposal_excitement(spark: SparkSession, data_dir: str) -> DataFrame:
 DESIGN_STARTS = {None: "", "2012-01-01": "_2012"}
 
 
-def history_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earlier-day rates of every outcome and counts for every category, a column each, from one pass."""
+def with_history_columns(rows: DataFrame) -> DataFrame:
+    """Adds earlier-day rates of every outcome and counts for every category, a column each, from one pass.
+
+    The categories and outcomes themselves are left out.
+    """
     outcomes = prop.OUTCOME_FLAGS + prop.OUTCOME_NUMBERS
-    found = cut_lineage(outcome_history_table(spark, data_dir, list(DESIGN_STARTS)))
+    keep = [c for c in rows.columns if c not in {"proposal_id", "date_posted", *HISTORY_CATEGORIES, *outcomes}]
+    found = history.target_rates_by_category(rows, "proposal_id", HISTORY_CATEGORIES, "date_posted", outcomes,
+                                             list(DESIGN_STARTS), tuple(keep))
     groups = [f"{category}{start}" for category in HISTORY_CATEGORIES for start in DESIGN_STARTS.values()]
     rates = [f"{group}_{outcome}_rate" for group in groups for outcome in outcomes]
-    return found.select("proposal_id", *(F.col("rates")[k].alias(name) for k, name in enumerate(rates)),
+    return found.select("proposal_id", "date_posted", *keep, *(F.col("rates")[k].alias(name) for k, name in enumerate(rates)),
                         *(F.col("counts")[k].alias(f"{group}_cnt") for k, group in enumerate(groups)))
 
 
@@ -371,7 +376,7 @@ def proposal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full design table: history of all outcomes, encodings, rollups and text features, by (date, id).
 
     Every block is a per-proposal table joined on the id.  The history of all
-    categories is computed together and joined back once.
+    categories is computed together, where the rows already lie in order of dates.
     """
     t = Tables(spark, data_dir)
     labeled = prop.with_label(t.proposals, t.proposal_outcomes)
@@ -383,11 +388,11 @@ def proposal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("proposal_id", "state_code")
     bins = encode.zscore_bins(t.proposals.select("proposal_id", *PRICE[:3]), PRICE[:3]) \
         .drop(*PRICE[:3])
-    base = labeled.select("proposal_id", "date_posted", "label")
+    base = labeled.select("proposal_id", "label").join(categories_and_outcomes(spark, data_dir), "proposal_id")
     # The block of teacher and school history is part of the wide one.
     blocks = [block for name, block in feature_blocks(spark, data_dir).items() if name != "history"]
     narrow = cut_lineage(_join_blocks(base, [*blocks, te, idx, bins]))
-    return narrow.join(history_columns(spark, data_dir), "proposal_id", "left").orderBy("date_posted", "proposal_id")
+    return with_history_columns(narrow).orderBy("date_posted", "proposal_id")
 
 
 def feature_table_export(spark: SparkSession, data_dir: str) -> DataFrame:

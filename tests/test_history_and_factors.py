@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +31,21 @@ def test_history_of_many_outcomes_agrees_with_single_rates(spark, sf01, category
         assert (rate, count) == (pytest.approx(expected[name][0]), expected[name][1])
 
 
+def test_rates_of_many_categories_are_made_where_they_stay(spark):
+    days = [date(2012, 1, 1 + k % 5) for k in range(40)]
+    rows = spark.createDataFrame([(f"p{k}", day, "ab"[k % 2], None if k % 3 else "c", k % 4, f"note {k}") for k, day in enumerate(days)],
+                                 "id string, day date, u string, v string, y int, note string")
+    found = history.target_rates_by_category(rows, "id", ["u", "v"], "day", ["y"], [None, "2012-01-03"], ("note",)).orderBy("day", "id")
+    for j, (category, start) in enumerate([("u", None), ("u", "2012-01-03"), ("v", None), ("v", "2012-01-03")]):
+        one = history.target_rate_since(rows, category, "day", "y", start) if start else history.expanding_target_rate(rows, category, "day", "y")
+        want = {r["id"]: (r["note"], pytest.approx(r["rate"]), r["cnt"]) for r in one.collect()}
+        assert {r["id"]: (r["note"], r["rates"][j], r["counts"][j]) for r in found.collect()} == want
+    # The last shuffle comes before any rate is known, and sorting needs none.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("Exchange")]
+    assert "Sort" in above and "first(_known" in above and "collect_list" in above
+
+
 def test_rank_one_factors_recover_planted_products(spark):
     stores, depts = {1: 2.0, 2: -1.0, 3: 0.5, 4: -1.5}, {7: 10.0, 8: -4.0, 9: 0.0}
     rows = spark.createDataFrame([(s, d, u * v, 1.0 + s) for s, u in stores.items() for d, v in depts.items() if s != d - 6],
