@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import decode_entities
 from quarry.operators import seasonal
-from quarry.operators.candidates import propagate
+from quarry.operators.candidates import neighbor_expansion, propagate
 from quarry.operators.metrics import roc_auc
 from quarry.operators.ranking import exact_median, global_row_number, sum_before
 from quarry.plans.forecast import CYCLES, profiles_by_phase
@@ -75,3 +75,13 @@ def test_profiles_over_all_cycles_make_no_row_per_phase(spark):
     profiles = profiles_by_phase(rows.withColumn("week_date", F.to_date("week_date")), ["store_id"])
     assert "Generate" not in _explained(profiles)
     assert [len(profiles.first()[f"_{name}"]) for name in CYCLES] == [cycle for _, cycle, *_ in CYCLES.values()]
+
+
+def test_neighbours_are_sent_to_their_question_and_term_once(spark):
+    cands = spark.createDataFrame([(1, "a", 2.0), (1, "b", 3.0)], "question_id int, term string, x double")
+    edges = spark.createDataFrame([("a", "b", 0.5, "tag"), ("a", "c", 0.5, "tag"), ("b", "c", 1.0, "tag")],
+                                  "src string, dst string, similarity double, source string")
+    new = neighbor_expansion(cands, edges, ["x"])
+    # One shuffle for the new rows and one for the question's own.
+    assert _explained(new).count("Exchange hashpartitioning(question_id") == 2
+    assert [tuple(r) for r in new.collect()] == [(1, "c", "tag", 4.0)]
