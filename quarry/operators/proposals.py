@@ -66,11 +66,12 @@ def label_join(proposals: DataFrame, outcomes: DataFrame) -> DataFrame:
 def child_rollup(proposals: DataFrame, resources: DataFrame) -> DataFrame:
     """Per proposal: items, distinct vendors and types (NULL is one value), quantities, prices.
 
-    Aggregated map-side per proposal, then left-joined to the proposals so
+    Aggregated map-side per proposal, with the few distinct values as sets so that
+    no item is shuffled by itself, then left-joined to the proposals so
     that proposals without items, or with only NULL values, get 0.
     """
     def distinct_with_null(c: str):
-        return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+        return F.size(F.collect_set(F.col(c))) + F.max(F.col(c).isNull().cast("int"))
 
     agg = resources.groupBy("proposal_id").agg(
         F.count(F.lit(1)).alias("n_items"),
@@ -91,11 +92,11 @@ def child_rollup(proposals: DataFrame, resources: DataFrame) -> DataFrame:
 
 def text_lengths(proposals: DataFrame, essays: DataFrame) -> DataFrame:
     """UTF-8 byte length of the four essay texts; NULL or missing is 0."""
-    e = essays.select("proposal_id", *ESSAY_FIELDS)
-    joined = proposals.select("proposal_id").join(e, "proposal_id", "left")
+    # Measured before the join, so that no text is shuffled.
+    lengths = essays.select("proposal_id", *[F.octet_length(c).alias(f"{c}_len") for c in ESSAY_FIELDS])
+    joined = proposals.select("proposal_id").join(lengths, "proposal_id", "left")
     return joined.select("proposal_id", *[
-        F.octet_length(F.coalesce(F.col(c), F.lit(""))).cast("long").alias(f"{c}_len")
-        for c in ESSAY_FIELDS])
+        F.coalesce(F.col(f"{c}_len"), F.lit(0)).cast("long").alias(f"{c}_len") for c in ESSAY_FIELDS])
 
 
 def posting_date_parts(proposals: DataFrame, date: str = "date_posted") -> DataFrame:

@@ -46,6 +46,20 @@ def test_rates_of_many_categories_are_made_where_they_stay(spark):
     assert "Sort" in above and "first(_known" in above and "collect_list" in above
 
 
+def test_texts_and_items_are_measured_before_any_join(spark):
+    proposals = spark.createDataFrame([("p",), ("q",)], "proposal_id string")
+    essays = spark.createDataFrame([("p", "é", None, "abc", "")], ", ".join(f"{c} string" for c in ["proposal_id", *prop.ESSAY_FIELDS]))
+    lengths = prop.text_lengths(proposals, essays)
+    plan = lengths._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("octet_length") > plan.index("Join")
+    assert {tuple(r) for r in lengths.collect()} == {("p", 2, 0, 3, 0), ("q", 0, 0, 0, 0)}
+    items = spark.createDataFrame([("p", "v", None, 1.0, 2.0), ("p", "w", None, 3.0, 4.0), ("p", None, "t", None, None)],
+                                  "proposal_id string, vendor_id string, project_resource_type string, item_quantity double, item_unit_price double")
+    rollup = prop.child_rollup(proposals, items)
+    assert "Expand" not in rollup._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in rollup.collect()} == {("p", 3, 3, 2, 4.0, 3.0, 3.0, 4.0), ("q", 0, 0, 0, 0.0, 0.0, 0.0, 0.0)}
+
+
 def test_rank_one_factors_recover_planted_products(spark):
     stores, depts = {1: 2.0, 2: -1.0, 3: 0.5, 4: -1.5}, {7: 10.0, 8: -4.0, 9: 0.0}
     rows = spark.createDataFrame([(s, d, u * v, 1.0 + s) for s, u in stores.items() for d, v in depts.items() if s != d - 6],
