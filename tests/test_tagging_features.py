@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.candidates import propagate
+from quarry.operators import models
 from quarry.operators.models import low_rank_scores
 from quarry.operators.tagging import word_tag_association
 from quarry.plans import tagging_features as q
@@ -74,3 +75,11 @@ def test_tied_tags_are_kept_by_name(spark):
         weights = questions.orderBy(F.rand(seed)).select("question_id", F.lit("w").alias("term"), (1 / (F.col("question_id") + 3)).alias("weight"))
         kept = word_tag_association(questions, weights.repartition(5 + seed)).select("tag").collect()
         assert sorted(r["tag"] for r in kept) == [f"tag{k:02d}" for k in range(10)]
+
+
+def test_each_side_has_blocks_for_its_own_keys(spark, monkeypatch):
+    made, solver = [], models.ALS
+    monkeypatch.setattr(models, "ALS", lambda **given: made.append(given) or solver(**given))
+    rows = spark.createDataFrame([(f"u{k}", f"v{k % 2}", 1.0 + k % 3) for k in range(40)], "u string, v string, r double")
+    assert low_rank_scores(rows, "u", "v", "r", rank=2, rounds=1, rows_in_block=10).count() == 40
+    assert [(given["numUserBlocks"], given["numItemBlocks"]) for given in made] == [(13, 10)]
