tfidf_smooth: count document frequencies without shuffling each text's terms

Symptom: tfidf_smooth shuffled 469 MB for 0.03 GB of essays (99,619 rows).
Evidence: Two stages each wrote 136 MB, one row for every term of every essay; the first only served to count in how many essays a term occurs and how often.
Fix: Essays whose id is unique are counted where they are read, so only one sum per term and task is shuffled. Ids that repeat are found by short hashes, and their essays are still counted together. text_features writes its joined texts once, since they are now read more than once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 962 -> 494 s, shuffle 7.78 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 805 -> 68 MB; at 6 GB of input CPU 4929 -> 1614 s, shuffle 47.20 -> 0.07 GB, spill 12.82 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 52 -> 44 s, peak JVM execution memory of a task 1007 -> 50 MB; with hot keys, at 1 GB of input CPU 1090 -> 509 s, shuffle 7.78 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 805 -> 68 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import STOP_WORDS, essay_tokens, split_tags, strip_html, word_tokens
 from quarry.operators.ranking import dense_index
+from quarry.session import cut_lineage
 
 
 def question_tokens(questions: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS,
@@ -83,6 +84,25 @@ def tfidf_log2(counts: DataFrame, n_docs: DataFrame, doc: str = "question_id") -
     return raw.select(doc, "term", (F.col("_raw") / norm).alias("weight"))
 
 
+def split_repeated(docs: DataFrame, doc: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``doc`` no other row has, and all other rows.
+
+    Only short hashes of the ids are shuffled.  Those that repeat are written, so
+    that the joins know how few they are and texts can stay where they are read.
+    Ids that only share a hash count as repeated, which callers must allow for.
+    """
+    key = F.xxhash64(doc)
+    repeated = cut_lineage(docs.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+                           .filter("_n > 1").select("_key"))
+    return tuple(docs.join(repeated, key == F.col("_key"), how) for how in ("left_anti", "left_semi"))
+
+
+def term_counts(docs: DataFrame, doc: str, text: str) -> DataFrame:
+    """``(doc, term, _tf)``: occurrences of each term in all texts of a document."""
+    return (docs.select(doc, F.explode(essay_tokens(F.col(text))).alias("term"))
+            .groupBy(doc, "term").agg(F.count(F.lit(1)).alias("_tf")))
+
+
 def smooth_terms(docs: DataFrame, doc: str, text: str, min_df: int = 2, max_df_share: float = 0.95,
                  max_features: int = 5000) -> DataFrame:
     """Retained terms with their ``idf = ln((1 + N) / (1 + df)) + 1``.
@@ -92,9 +112,14 @@ def smooth_terms(docs: DataFrame, doc: str, text: str, min_df: int = 2, max_df_s
     so the table is bounded by ``max_features`` rows.
     """
     n_docs = docs.agg(F.count(F.lit(1)).alias("_N"))
-    tf = (docs.select(doc, F.explode(essay_tokens(F.col(text))).alias("term"))
-          .groupBy(doc, "term").agg(F.count(F.lit(1)).alias("_tf")))
-    stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_df"), F.sum("_tf").alias("_tot"))
+    single, repeated = split_repeated(docs.select(doc, text), doc)
+    # A single text's distinct terms count for df and all its tokens for the total, so only sums are shuffled.
+    lists = single.select(essay_tokens(F.col(text)).alias("_all")).select(
+        F.stack(F.lit(2), F.array_distinct("_all"), F.lit(1), F.lit(0), F.col("_all"), F.lit(0), F.lit(1))
+        .alias("_terms", "_df", "_tot"))
+    counts = lists.select(F.explode("_terms").alias("term"), "_df", "_tot").union(
+        term_counts(repeated, doc, text).select("term", F.lit(1), "_tf"))
+    stats = counts.groupBy("term").agg(F.sum("_df").alias("_df"), F.sum("_tot").alias("_tot"))
     keep = (stats.crossJoin(F.broadcast(n_docs))
             .filter((F.col("_df") >= min_df) & (F.col("_df") <= max_df_share * F.col("_N")))
             .orderBy(F.desc("_tot"), F.asc("term")).limit(max_features))
@@ -109,10 +134,8 @@ def smooth_tfidf(docs: DataFrame, doc: str, text: str, min_df: int = 2,
     The retained term list of :func:`smooth_terms` is bounded by
     ``max_features`` and broadcast.
     """
-    tf = (docs.select(doc, F.explode(essay_tokens(F.col(text))).alias("term"))
-          .groupBy(doc, "term").agg(F.count(F.lit(1)).alias("_tf")))
     keep = smooth_terms(docs, doc, text, min_df, max_df_share, max_features).select("term", "idf")
-    raw = tf.join(F.broadcast(keep), "term").withColumn("_raw", F.col("_tf") * F.col("idf"))
+    raw = term_counts(docs, doc, text).join(F.broadcast(keep), "term").withColumn("_raw", F.col("_tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(doc)))
     return (raw.select(doc, "term", (F.col("_raw") / norm).alias("weight"))
             .filter(F.col("weight") > 0))
