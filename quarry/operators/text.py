tfidf_summary: weigh each essay where it is read

Symptom: tfidf_summary shuffled 406 MB for 0.03 GB of essays (99,619 rows).
Evidence: Every term of every essay was a shuffled row, once to be counted and once more to divide by the essay's norm.
Fix: At most 5,000 terms are retained at any data size, so tasks get the list and make each essay's weights from its own row as a sparse vector, as essay_vectors already did; both now share smooth_vectors. Only essays that share an id are still shuffled, to be counted together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 945 -> 398 s, shuffle 7.16 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 805 -> 109 MB; at 6 GB of input CPU 4783 -> 1302 s, shuffle 43.89 -> 0.56 GB, spill 12.82 -> 0.00 GB, read 2.99 -> 2.99 GB, longest task 61 -> 24 s, peak JVM execution memory of a task 885 -> 185 MB; with hot keys, at 1 GB of input CPU 1018 -> 400 s, shuffle 7.16 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 805 -> 109 MB.

@@ -7,7 +7,9 @@ frequency of every term is a single grouped count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import STOP_WORDS, essay_tokens, split_tags, strip_html, word_tokens
@@ -104,15 +106,16 @@ def term_counts(docs: DataFrame, doc: str, text: str) -> DataFrame:
 
 
 def smooth_terms(docs: DataFrame, doc: str, text: str, min_df: int = 2, max_df_share: float = 0.95,
-                 max_features: int = 5000) -> DataFrame:
+                 max_features: int = 5000, parts: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Retained terms with their ``idf = ln((1 + N) / (1 + df)) + 1``.
 
     Terms need ``df >= min_df`` and ``df / N <= max_df_share``; of those the
     ``max_features`` with the highest total count (ties by term) are kept,
-    so the table is bounded by ``max_features`` rows.
+    so the table is bounded by ``max_features`` rows.  ``parts`` are ``docs`` as
+    :func:`split_repeated` gives them, if the caller has them.
     """
     n_docs = docs.agg(F.count(F.lit(1)).alias("_N"))
-    single, repeated = split_repeated(docs.select(doc, text), doc)
+    single, repeated = parts or split_repeated(docs.select(doc, text), doc)
     # A single text's distinct terms count for df and all its tokens for the total, so only sums are shuffled.
     lists = single.select(essay_tokens(F.col(text)).alias("_all")).select(
         F.stack(F.lit(2), F.array_distinct("_all"), F.lit(1), F.lit(0), F.col("_all"), F.lit(0), F.lit(1))
@@ -127,17 +130,35 @@ def smooth_terms(docs: DataFrame, doc: str, text: str, min_df: int = 2, max_df_s
                        (F.log((1 + F.col("_N")) / (1 + F.col("_df"))) + 1).alias("idf"))
 
 
+def smooth_vectors(docs: DataFrame, tokens: str, terms: list[Row], out: str) -> DataFrame:
+    """Add ``out``: each row's smoothed TF-IDF as a sparse vector with one slot for each of ``terms``."""
+    counts = CountVectorizerModel.from_vocabulary([t.term for t in terms], inputCol=tokens, outputCol="_tf").transform(docs)
+    weighted = ElementwiseProduct(scalingVec=DenseVector([t.idf for t in terms]), inputCol="_tf", outputCol="_w").transform(counts)
+    return Normalizer(p=2.0, inputCol="_w", outputCol=out).transform(weighted).drop("_tf", "_w")
+
+
 def smooth_tfidf(docs: DataFrame, doc: str, text: str, min_df: int = 2,
                  max_df_share: float = 0.95, max_features: int = 5000) -> DataFrame:
     """Smoothed TF-IDF: ``tf (ln((1 + N) / (1 + df)) + 1)``, L2-normalised per document.
 
     The retained term list of :func:`smooth_terms` is bounded by
-    ``max_features`` and broadcast.
+    ``max_features`` and sent to every task, which weighs each text where it is
+    read.  Only texts that share their id are shuffled, to be counted together.
     """
-    keep = smooth_terms(docs, doc, text, min_df, max_df_share, max_features).select("term", "idf")
-    raw = term_counts(docs, doc, text).join(F.broadcast(keep), "term").withColumn("_raw", F.col("_tf") * F.col("idf"))
+    single, repeated = parts = split_repeated(docs.select(doc, text), doc)
+    keep = cut_lineage(smooth_terms(docs, doc, text, min_df, max_df_share, max_features, parts)
+                       .select("term", "idf", (F.row_number().over(Window.orderBy("term")) - 1).alias("_slot")))
+    terms = keep.orderBy("_slot").collect()
+    if not terms:
+        return docs.select(doc, F.lit("").alias("term"), F.lit(0.0).alias("weight")).limit(0)
+    tokens = single.select(doc, essay_tokens(F.col(text)).alias("_tokens"))
+    vectors = smooth_vectors(tokens, "_tokens", terms, "_v").select(doc, F.unwrap_udt("_v").alias("_v"))
+    weights = (vectors.select(doc, F.inline(F.arrays_zip(F.col("_v.indices").alias("_slot"), F.col("_v.values").alias("weight"))))
+               .join(F.broadcast(keep), "_slot").select(doc, "term", "weight"))
+    raw = (term_counts(repeated, doc, text).join(F.broadcast(keep), "term")
+           .withColumn("_raw", F.col("_tf") * F.col("idf")))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(doc)))
-    return (raw.select(doc, "term", (F.col("_raw") / norm).alias("weight"))
+    return (weights.union(raw.select(doc, "term", (F.col("_raw") / norm).alias("weight")))
             .filter(F.col("weight") > 0))
 
 

@@ -13,9 +13,7 @@ from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes
-from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, Normalizer,
-                                OneHotEncoder, StringIndexer, VectorAssembler)
-from pyspark.ml.linalg import DenseVector
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,17 +153,10 @@ def essay_vectors(spark: SparkSession, data_dir: str, min_df: int = 2,
     """
     essays = Tables(spark, data_dir).proposal_essays.select("proposal_id", "essay")
     terms = text_ops.smooth_terms(essays, "proposal_id", "essay", min_df, max_df_share, max_features)
-    fitted = terms.orderBy("term").collect()
-    vocab = [r.term for r in fitted]
-    idf = DenseVector([r.idf for r in fitted])
     docs = (Tables(spark, data_dir).proposals.select("proposal_id")
             .join(essays, "proposal_id", "left")
             .select("proposal_id", essay_tokens(F.col("essay")).alias("_tokens")))
-    counts = CountVectorizerModel.from_vocabulary(vocab, inputCol="_tokens", outputCol="_tf") \
-        .transform(docs)
-    weighted = ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_w").transform(counts)
-    return Normalizer(p=2.0, inputCol="_w", outputCol="tfidf").transform(weighted) \
-        .select("proposal_id", "tfidf")
+    return text_ops.smooth_vectors(docs, "_tokens", terms.orderBy("term").collect(), "tfidf").select("proposal_id", "tfidf")
 
 
 def text_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,12 @@ def test_no_term_is_retained(spark, rows):
     assert [tuple(r)[1:] for r in tx.tfidf_summary(docs, weights, "id").collect()] == [(0, 0.0)] * len(rows)
 
 
+def test_texts_are_weighed_where_they_are_read(spark):
+    assert "Exchange hashpartitioning" not in final_plan(tx.smooth_tfidf(spark.createDataFrame(ROWS, SCHEMA), "id", "text"))
+    repeated = spark.createDataFrame([*ROWS, ("a", "blue")], SCHEMA)
+    assert "Exchange hashpartitioning" in final_plan(tx.smooth_tfidf(repeated, "id", "text"))
+
+
 def test_terms_are_counted_where_texts_are_read(spark):
     assert "hashpartitioning(id" not in final_plan(tx.smooth_terms(spark.createDataFrame(ROWS, SCHEMA), "id", "text"))
     repeated = spark.createDataFrame([*ROWS, ("a", "blue")], SCHEMA)
