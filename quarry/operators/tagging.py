word_tag_association: shuffle each question's words once

Symptom: word_tag_association shuffled 367 MB for 0.02 GB of questions (60,000 rows).
Evidence: Every word of every question was shuffled four times: to be counted, to count the questions that hold it, to join that number and to divide by the question's norm. The weights were then made twice, for the totals and for the tags.
Fix: tfidf_log2 takes the document frequencies that the vocabulary already counted. bag_of_words shuffles tokens by question and counts them in sorted order, so the norm and the tags need no further shuffle of the words. Totals are summed in the same pass as the tags' weights.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 967 -> 1108 s, shuffle 3.40 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.44 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 5302 -> 3668 s, shuffle 17.36 -> 11.89 GB, spill 13.82 -> 3.54 GB, read 3.37 -> 2.67 GB, longest task 58 -> 56 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1424 -> 904 s, shuffle 3.40 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.44 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -163,20 +163,20 @@ def word_cooccurrence(tokens: DataFrame, field: str = "title", k: int = 10) -> D
 def word_tag_association(questions: DataFrame, weights: DataFrame, k: int = 10) -> DataFrame:
     """Per word, the ``k`` tags with the largest summed TF-IDF weight over tagged questions.
 
-    ``total`` is the word's weight summed over all tagged questions, taken
-    before the tag explode; ``score`` rescales the kept weights to sum to 1.
+    ``total`` is the word's weight summed over all tagged questions, summed in the
+    same pass under the missing tag; ``score`` rescales the kept weights to sum to 1.
     Weights are compared rounded, since tags of the same questions have equal
     sums but for the order of addition.
     """
-    train_w = weights.join(training(questions).select("question_id"), "question_id", "left_semi")
-    totals = train_w.groupBy("term").agg(F.sum("weight").alias("total"))
-    edges = (train_w.join(question_tags(questions), "question_id")
+    every = training(questions).select("question_id", F.lit(None).cast("string").alias("tag")).distinct()
+    edges = (weights.join(question_tags(questions).union(every), "question_id")
              .groupBy("term", "tag").agg(F.sum("weight").alias("weight")))
-    best = top_k(edges, ["term"], [falling("weight"), F.asc("tag")], k)
+    is_tag = F.col("tag").isNotNull()
+    best = top_k(edges, ["term"], [is_tag.asc(), falling("weight"), F.asc("tag")], k + 1)
     kept = Window.partitionBy("term")
-    return (best.join(totals, "term")
-            .select("term", "tag", "weight", "total",
-                    (F.col("weight") / F.sum("weight").over(kept)).alias("score")))
+    return (best.select("term", "tag", "weight", F.max(F.when(~is_tag, F.col("weight"))).over(kept).alias("total"),
+                        (F.col("weight") / F.sum(F.when(is_tag, F.col("weight"))).over(kept)).alias("score"))
+            .filter(is_tag))
 
 
 def frequency_tagger(questions: DataFrame, priors: DataFrame, k: int = 5,

@@ -64,21 +64,31 @@ def vocabulary(questions: DataFrame, tokens: DataFrame, min_df: int = 10,
 
 def bag_of_words(tokens: DataFrame, vocab: DataFrame,
                  fields: tuple[str, ...] = ("title", "body")) -> DataFrame:
-    """Occurrences of vocabulary terms per question over the chosen fields."""
+    """Occurrences of vocabulary terms per question over the chosen fields.
+
+    Tokens are shuffled once, by question, and counted in sorted order, so that
+    weights of a question's terms need neither another shuffle nor another sort.
+    """
     t = tokens.filter(F.col("field").isin(*fields)).select(
         "question_id", F.col("token").alias("term"))
-    return (t.join(vocab.select("term"), "term", "left_semi")
-            .groupBy("question_id", "term").agg(F.count(F.lit(1)).alias("count")))
+    same = Window.partitionBy("question_id", "term").orderBy("term")
+    every = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (t.join(vocab.select("term"), "term", "left_semi").repartition("question_id")
+            .select("question_id", "term", F.count(F.lit(1)).over(every).alias("count"),
+                    F.row_number().over(same).alias("_nth"))
+            .filter("_nth = 1").drop("_nth"))
 
 
-def tfidf_log2(counts: DataFrame, n_docs: DataFrame, doc: str = "question_id") -> DataFrame:
+def tfidf_log2(counts: DataFrame, n_docs: DataFrame, doc: str = "question_id", df: DataFrame | None = None) -> DataFrame:
     """``count * log2(N / df)`` divided by the document's Euclidean norm.
 
     ``n_docs`` is a one-row table with column ``_N``; df counts the documents
-    holding the term.  Zero weights (terms in every document) are dropped.
+    holding the term, and is taken from ``df`` ``(term, _df)`` where that is known.
+    Zero weights (terms in every document) are dropped.
     The norm is a window over one document's terms.
     """
-    df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    if df is None:
+        df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     raw = (counts.join(df, "term").crossJoin(F.broadcast(n_docs))
            .withColumn("_raw", F.col("count") * F.log2(F.col("_N") / F.col("_df")))
            .filter(F.col("_raw") != 0))

@@ -60,7 +60,8 @@ class Corpus:
             vocab = cut_lineage(tx.vocabulary(self._from_learned(self.questions), self._from_learned(self.tokens)))
             numbered = dense_index(vocab.crossJoin(F.broadcast(self.n_questions())), [F.col("term")], "word")
             self._terms = cut_lineage(numbered.select(
-                "term", "term_id", "df", "is_tag", F.col("word").cast("int"), F.log2(F.col("_N") / F.col("n_questions")).alias("idf")))
+                "term", "term_id", "df", "is_tag", F.col("word").cast("int"), "n_questions",
+                F.log2(F.col("_N") / F.col("n_questions")).alias("idf")))
         return self._terms
 
     @property
@@ -97,7 +98,9 @@ class Corpus:
     def tfidf(self, fields: tuple[str, ...] = ("title", "body")) -> DataFrame:
         if fields == ("title", "body"):
             if self._tfidf is None:
-                self._tfidf = tx.tfidf_log2(self.counts(), self.n_questions())
+                # The vocabulary counted the questions that hold each term, but only among the learned ones.
+                df = None if self.learned is not None else self.terms.select("term", F.col("n_questions").alias("_df"))
+                self._tfidf = tx.tfidf_log2(self.counts(), self.n_questions(), df=df)
             return self._tfidf
         return tx.tfidf_log2(self.counts(fields), self.n_questions())
 
